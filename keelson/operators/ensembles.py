@@ -1,0 +1,159 @@
+"""Distributed fitting of tree ensembles over pattern cells.
+
+Work is declared as a small task table (one row per candidate and fold,
+or per chunk of trees) and run with ``mapInPandas``: Spark schedules the
+fits over the cluster, retries lost tasks, and every task reads the same
+bounded cell arrays from a broadcast variable.  Task outputs (fold scores,
+per-pattern probability sums, importances) are aggregated back in Spark.
+Every task seeds its own generator from the job seed and its task id, so a
+retried task reproduces its result.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+from keelson.operators import trees as tr
+from keelson.operators.cells import LocalCells
+from keelson.session import ship_package
+
+KINDS = ("random_forest", "gradient_boosting", "regularized_boosting")
+
+
+def _int_or_none(v):
+    return None if v in (None, "None", "none") else int(v)
+
+
+def forest_args(params: dict, d: int):
+    mf = params.get("max_features", "sqrt")
+    if mf == "sqrt":
+        mf = max(1, int(math.sqrt(d)))
+    split = float(params.get("min_samples_split", 2))
+    leaf = float(params.get("min_samples_leaf", 1))
+    boot = params.get("bootstrap", True)
+    boot = boot if isinstance(boot, bool) else str(boot).lower() == "true"
+    return dict(
+        max_features=_int_or_none(mf),
+        min_split=split,
+        min_leaf=leaf,
+        bootstrap=boot,
+        max_depth=_int_or_none(params.get("max_depth")),
+    )
+
+
+def fit_predict(kind: str, params: dict, x, c0, c1, queries, rng, n_trees=None):
+    """Fit one model on weighted cells; return (probability per query row, importances)."""
+    d = x.shape[1]
+    if kind == "random_forest":
+        n = int(n_trees if n_trees is not None else params.get("n_estimators", 100))
+        trees, imps = tr.forest(x, c0, c1, n, rng, **forest_args(params, d))
+        return tr.forest_probability(trees, queries), imps
+    if kind == "gradient_boosting":
+        init, trees, lr, imps = tr.gradient_boosting(x, c0, c1, params, rng)
+        return tr.boosting_probability(init, trees, lr, queries), imps
+    if kind == "regularized_boosting":
+        trees, imps, _ = tr.regularized_boosting(x, c0, c1, params, rng)
+        return tr.margin_probability(trees, queries), imps
+    raise ValueError(f"unknown model kind {kind}")
+
+
+def _task_rng(seed: int, task: int):
+    return np.random.default_rng([int(seed), int(task)])
+
+
+def run_tasks(spark: SparkSession, tasks, payload, fn, schema: str) -> DataFrame:
+    """Run ``fn(spec, payload, rng)`` for every task spec as Spark tasks.
+
+    ``fn`` returns a list of row tuples matching ``schema``.  Tasks are
+    spread one per partition, up to a few per core.
+    """
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(payload)
+    specs = [(i, json.dumps(t)) for i, t in enumerate(tasks)]
+    parallel = max(1, min(len(specs), 4 * spark.sparkContext.defaultParallelism))
+    table = spark.createDataFrame(specs, "task int, spec string").repartition(parallel)
+    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
+
+    def run(batches):
+        data = bc.value
+        for pdf in batches:
+            out = []
+            for task, spec in zip(pdf["task"], pdf["spec"]):
+                s = json.loads(spec)
+                out.extend(fn(s, data, _task_rng(s.get("seed", 0), task)))
+            yield pd.DataFrame(out, columns=columns)
+
+    return table.mapInPandas(run, schema)
+
+
+def _cv_fit(spec, data: LocalCells, rng):
+    f = spec["fold"]
+    train = data.fold != f
+    held = data.fold == f
+    if not held.any():
+        return []
+    prob, _ = fit_predict(spec["kind"], spec["params"], data.x[train], data.neg[train], data.pos[train], data.x[held], rng)
+    pred = prob > 0.5
+    correct = float(np.where(pred, data.pos[held], data.neg[held]).sum())
+    return [(int(spec["candidate"]), int(f), correct, float(data.n[held].sum()))]
+
+
+def cv_scores(spark: SparkSession, cells: LocalCells, kind: str, candidates, seed: int = 42, folds=None):
+    """Fold accuracy of every candidate: ``{candidate: {fold: (correct, rows)}}``."""
+    folds = sorted(set(int(f) for f in cells.fold)) if folds is None else folds
+    tasks = [
+        {"kind": kind, "params": p, "fold": f, "candidate": i, "seed": seed}
+        for i, p in enumerate(candidates)
+        for f in folds
+    ]
+    df = run_tasks(spark, tasks, cells, _cv_fit, "candidate int, fold int, correct double, rows double")
+    out = {i: {} for i in range(len(candidates))}
+    for r in df.collect():
+        out[r["candidate"]][r["fold"]] = (int(r["correct"]), int(r["rows"]))
+    return out
+
+
+def _fit_chunk(spec, data, rng):
+    cells, queries = data
+    prob, imps = fit_predict(
+        spec["kind"], spec["params"], cells.x, cells.neg, cells.pos, queries, rng, n_trees=spec.get("n_trees")
+    )
+    weight = float(spec.get("n_trees") or 1)
+    rows = [(int(spec["chunk"]), i, float(p) * weight, weight, None) for i, p in enumerate(prob)]
+    rows += [(int(spec["chunk"]), -1 - j, float(v), weight, j) for j, v in enumerate(imps)]
+    return rows
+
+
+def fit_and_score(spark: SparkSession, cells: LocalCells, queries: np.ndarray, kind: str, params: dict, seed: int = 42):
+    """Fit one model on all cells and score query patterns.
+
+    Forests are split into tree chunks fitted in parallel tasks (each with
+    its own seed); boosting runs as one task.  Returns (probabilities per
+    query row, importances normalised to sum to 1).
+    """
+    if kind == "random_forest":
+        n = int(params.get("n_estimators", 100))
+        chunks = max(1, min(n, 2 * spark.sparkContext.defaultParallelism))
+        sizes = [n // chunks + (1 if i < n % chunks else 0) for i in range(chunks)]
+        tasks = [{"kind": kind, "params": params, "chunk": i, "n_trees": s, "seed": seed} for i, s in enumerate(sizes) if s]
+    else:
+        tasks = [{"kind": kind, "params": params, "chunk": 0, "seed": seed}]
+    df = run_tasks(
+        spark, tasks, (cells, queries), _fit_chunk, "chunk int, idx int, value double, weight double, feature int"
+    )
+    agg = df.groupBy("idx").sum("value", "weight").collect()
+    prob = np.zeros(len(queries))
+    imps = np.zeros(cells.x.shape[1])
+    for r in agg:
+        v = r["sum(value)"] / r["sum(weight)"]
+        if r["idx"] >= 0:
+            prob[r["idx"]] = v
+        else:
+            imps[-1 - r["idx"]] = v
+    total = imps.sum()
+    return prob, (imps / total if total > 0 else imps)

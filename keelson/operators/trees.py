@@ -1,0 +1,368 @@
+"""Tree ensembles grown on pattern cells.
+
+A training set here is a list of weighted cells: a 0/1 pattern ``x`` with
+its count of label-0 rows and of label-1 rows.  Because every split of a
+one-hot column only looks at class counts (or gradient sums) on each side,
+a tree grown on cells is the tree grown on the rows they stand for, and
+row sampling is drawn per cell from the law of sampling the rows:
+
+* bootstrap (n draws with replacement): multinomial over the cells;
+* subsampling without replacement: multivariate hypergeometric;
+* Bernoulli row sampling: binomial per cell.
+
+These growers are small helpers that run inside Spark tasks (see
+``keelson.operators.ensembles``); the number of cells is bounded by the
+category dictionary, never by the row count.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+
+@dataclass
+class Tree:
+    feature: list = field(default_factory=list)  # -1 for a leaf
+    left: list = field(default_factory=list)  # child taken when x[feature] == 0
+    right: list = field(default_factory=list)  # child taken when x[feature] == 1
+    value: list = field(default_factory=list)
+
+    def add(self, value: float) -> int:
+        self.feature.append(-1)
+        self.left.append(-1)
+        self.right.append(-1)
+        self.value.append(value)
+        return len(self.value) - 1
+
+    def apply(self, x: np.ndarray) -> np.ndarray:
+        feat = np.asarray(self.feature)
+        left = np.asarray(self.left)
+        right = np.asarray(self.right)
+        node = np.zeros(len(x), dtype=int)
+        while True:
+            inner = feat[node] >= 0
+            if not inner.any():
+                return node
+            idx = np.nonzero(inner)[0]
+            f = feat[node[idx]]
+            go_right = x[idx, f] > 0.5
+            node[idx] = np.where(go_right, right[node[idx]], left[node[idx]])
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        return np.asarray(self.value)[self.apply(x)]
+
+
+# ----------------------------------------------------------------- classifier tree
+
+
+def grow_gini_tree(x, w0, w1, rng, max_features=None, min_split=2.0, min_leaf=1.0, max_depth=None, importance=None):
+    """Grow an unpruned Gini tree on weighted cells; leaf value = share of label 1.
+
+    At each node up to ``max_features`` randomly ordered features that
+    actually split the node are evaluated.  ``importance`` (length d), when
+    given, accumulates the weighted impurity decrease of every split.
+    """
+    d = x.shape[1]
+    tree = Tree()
+    total = float((w0 + w1).sum())
+    stack = [(np.nonzero((w0 + w1) > 0)[0], 0, None, None)]
+    while stack:
+        idx, depth, parent, side = stack.pop()
+        a0, a1 = w0[idx], w1[idx]
+        n0, n1 = a0.sum(), a1.sum()
+        n = n0 + n1
+        node = tree.add(n1 / n if n > 0 else 0.0)
+        if parent is not None:
+            (tree.right if side else tree.left)[parent] = node
+        if n < min_split or n0 == 0 or n1 == 0 or (max_depth is not None and depth >= max_depth):
+            continue
+        xs = x[idx]
+        r0, r1 = a0 @ xs, a1 @ xs  # weight on the x == 1 side, per feature
+        l0, l1 = n0 - r0, n1 - r1
+        nr, nl = r0 + r1, l0 + l1
+        splits = (nl > 0) & (nr > 0)
+        valid = splits & (nl >= min_leaf) & (nr >= min_leaf)
+        # Draw features in random order until ``max_features`` that split the node are found.
+        order = [f for f in rng.permutation(d) if splits[f]]
+        if max_features is not None:
+            order = order[: max(1, max_features)]
+        chosen = np.asarray([f for f in order if valid[f]], dtype=int)
+        if chosen.size == 0:
+            continue
+        with np.errstate(divide="ignore", invalid="ignore"):
+            score = (l0[chosen] ** 2 + l1[chosen] ** 2) / nl[chosen] + (r0[chosen] ** 2 + r1[chosen] ** 2) / nr[chosen]
+        best = int(chosen[int(np.argmax(score))])
+        gain = float(score.max() - (n0 * n0 + n1 * n1) / n)
+        if gain <= 1e-12:
+            continue
+        if importance is not None:
+            importance[best] += gain / total
+        tree.feature[node] = best
+        on = xs[:, best] > 0.5
+        stack.append((idx[on], depth + 1, node, True))
+        stack.append((idx[~on], depth + 1, node, False))
+    return tree
+
+
+def forest(x, c0, c1, n_trees, rng, max_features=None, min_split=2.0, min_leaf=1.0, bootstrap=True, max_depth=None):
+    """Random forest on cells; returns (trees, normalised importances)."""
+    d = x.shape[1]
+    counts = np.concatenate([c0, c1]).astype(np.int64)
+    total = int(counts.sum())
+    trees, imps = [], np.zeros(d)
+    for _ in range(n_trees):
+        if bootstrap and total > 0:
+            draw = rng.multinomial(total, counts / total).astype(float)
+            w0, w1 = draw[: len(c0)], draw[len(c0):]
+        else:
+            w0, w1 = c0.astype(float), c1.astype(float)
+        imp = np.zeros(d)
+        trees.append(grow_gini_tree(x, w0, w1, rng, max_features, min_split, min_leaf, max_depth, imp))
+        if imp.sum() > 0:
+            imps += imp / imp.sum()
+    return trees, imps
+
+
+def forest_probability(trees, x) -> np.ndarray:
+    if not trees:
+        return np.zeros(len(x))
+    return np.mean([t.predict(x) for t in trees], axis=0)
+
+
+# ----------------------------------------------------------------- regression trees
+
+
+def _grow_regression(x, w, target_sum, rng, max_features, min_split, min_leaf, max_depth, importance):
+    """Depth-limited least-squares tree (Friedman's improvement) on weighted cells.
+
+    ``target_sum`` holds weight * residual per cell.  Leaf values are filled
+    in by the caller; the tree stores leaf membership only.
+    """
+    d = x.shape[1]
+    tree = Tree()
+    stack = [(np.nonzero(w > 0)[0], 0, None, None)]
+    while stack:
+        idx, depth, parent, side = stack.pop()
+        node = tree.add(0.0)
+        if parent is not None:
+            (tree.right if side else tree.left)[parent] = node
+        ww, ts = w[idx], target_sum[idx]
+        n = ww.sum()
+        if n < min_split or depth >= max_depth or n <= 0:
+            continue
+        mean = ts.sum() / n
+        if np.allclose(ts, ww * mean):
+            continue
+        xs = x[idx]
+        nr = ww @ xs
+        sr = ts @ xs
+        nl, sl = n - nr, ts.sum() - sr
+        splits = (nl > 0) & (nr > 0)
+        valid = splits & (nl >= min_leaf) & (nr >= min_leaf)
+        order = [f for f in rng.permutation(d) if splits[f]]
+        if max_features is not None:
+            order = order[: max(1, max_features)]
+        chosen = np.asarray([f for f in order if valid[f]], dtype=int)
+        if chosen.size == 0:
+            continue
+        with np.errstate(divide="ignore", invalid="ignore"):
+            diff = sl[chosen] / nl[chosen] - sr[chosen] / nr[chosen]
+            score = nl[chosen] * nr[chosen] / n * diff * diff
+        best = int(chosen[int(np.argmax(score))])
+        if score.max() <= 1e-15:
+            continue
+        if importance is not None:
+            importance[best] += float(score.max())
+        tree.feature[node] = best
+        on = xs[:, best] > 0.5
+        stack.append((idx[on], depth + 1, node, True))
+        stack.append((idx[~on], depth + 1, node, False))
+    return tree
+
+
+def _sigmoid(z):
+    return 1.0 / (1.0 + np.exp(-z))
+
+
+def gradient_boosting(x, c0, c1, params, rng):
+    """Stochastic log-loss gradient boosting (shrunk Newton leaf values) on cells.
+
+    Starts from the log-odds of the positive share.  Returns (init, trees,
+    learning rate, importances); trees hold final leaf values.
+    """
+    lr = float(params.get("learning_rate", 0.1))
+    n_est = int(params.get("n_estimators", 100))
+    depth = int(params.get("max_depth", 3))
+    min_split = float(params.get("min_samples_split", 2))
+    max_features = params.get("max_features")
+    max_features = None if max_features in (None, "None") else (int(round(np.sqrt(x.shape[1]))) if max_features == "sqrt" else int(max_features))
+    sub = float(params.get("subsample", 1.0))
+    d = x.shape[1]
+    xx = np.vstack([x, x])
+    counts = np.concatenate([c0, c1]).astype(np.int64)
+    y = np.concatenate([np.zeros(len(c0)), np.ones(len(c1))])
+    total = int(counts.sum())
+    pos = float(c1.sum())
+    prior = min(max(pos / total, 1e-12), 1 - 1e-12) if total else 0.5
+    init = float(np.log(prior / (1 - prior)))
+    f = np.full(len(y), init)
+    trees, imps = [], np.zeros(d)
+    for _ in range(n_est):
+        if sub < 1.0 and total > 0:
+            w = rng.multivariate_hypergeometric(counts, int(sub * total)).astype(float)
+        else:
+            w = counts.astype(float)
+        p = _sigmoid(f)
+        resid = y - p
+        imp = np.zeros(d)
+        tree = _grow_regression(xx, w, w * resid, rng, max_features, min_split, 1.0, depth, imp)
+        leaves = tree.apply(xx)
+        num = np.bincount(leaves, weights=w * resid, minlength=len(tree.value))
+        den = np.bincount(leaves, weights=w * p * (1 - p), minlength=len(tree.value))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            vals = np.where(np.abs(den) < 1e-150, 0.0, num / den)
+        tree.value = list(vals)
+        f = f + lr * vals[leaves]
+        trees.append(tree)
+        imps += imp
+    return init, trees, lr, imps
+
+
+def boosting_probability(init, trees, lr, x) -> np.ndarray:
+    z = np.full(len(x), init, dtype=float)
+    for t in trees:
+        z += lr * t.predict(x)
+    return _sigmoid(z)
+
+
+# ----------------------------------------------------------------- regularised boosting
+
+
+def _soft(g, alpha):
+    return np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0)
+
+
+def _grow_second_order(x, g, h, features, max_depth, min_child_weight, gamma, reg_alpha, reg_lambda, gains):
+    """Depth-wise tree on gradient/hessian sums with L1/L2 leaf penalties, pruned by ``gamma``."""
+    tree = Tree()
+    split_gain = {}
+
+    def score(gs, hs):
+        t = _soft(gs, reg_alpha)
+        return t * t / (hs + reg_lambda)
+
+    stack = [(np.arange(len(g)), 0, None, None)]
+    while stack:
+        idx, depth, parent, side = stack.pop()
+        gs, hs = g[idx].sum(), h[idx].sum()
+        node = tree.add(float(-_soft(gs, reg_alpha) / (hs + reg_lambda)))
+        if parent is not None:
+            (tree.right if side else tree.left)[parent] = node
+        if depth >= max_depth or len(idx) == 0:
+            continue
+        xs = x[idx][:, features]
+        gr, hr = g[idx] @ xs, h[idx] @ xs
+        gl, hl = gs - gr, hs - hr
+        ok = (hl >= min_child_weight) & (hr >= min_child_weight)
+        if not ok.any():
+            continue
+        gain = np.where(ok, score(gl, hl) + score(gr, hr) - score(gs, hs), -np.inf)
+        j = int(np.argmax(gain))
+        if not np.isfinite(gain[j]) or gain[j] <= 0:
+            continue
+        best = int(features[j])
+        tree.feature[node] = best
+        split_gain[node] = float(gain[j])
+        on = x[idx, best] > 0.5
+        stack.append((idx[on], depth + 1, node, True))
+        stack.append((idx[~on], depth + 1, node, False))
+
+    # bottom-up pruning: a split whose children are leaves and whose gain is
+    # not above gamma collapses into a leaf, repeatedly.
+    changed = True
+    while changed:
+        changed = False
+        for node, gn in list(split_gain.items()):
+            lft, rgt = tree.left[node], tree.right[node]
+            if tree.feature[lft] < 0 and tree.feature[rgt] < 0 and gn <= gamma:
+                tree.feature[node] = -1
+                del split_gain[node]
+                changed = True
+    for node, gn in split_gain.items():
+        if gains is not None:
+            gains[tree.feature[node]].append(gn)
+    return tree
+
+
+def regularized_boosting(x, c0, c1, params, rng, eval_sets=(), rounds=None):
+    """Second-order boosting with L1 (``reg_alpha``), L2 (1) and split (``gamma``) penalties.
+
+    Margins start at 0.  Rows are Bernoulli-sampled per round
+    (``subsample``) and ``colsample_bytree`` of the columns are drawn per
+    tree.  ``eval_sets`` is a list of (x, c0, c1) whose margins are tracked
+    per round; returns (trees, learning rate, importances, eval margins per round).
+    """
+    lr = float(params.get("learning_rate", 0.3))
+    n_rounds = int(rounds if rounds is not None else params.get("n_estimators", 100))
+    depth = int(params.get("max_depth", 6))
+    mcw = float(params.get("min_child_weight", 1))
+    gamma = float(params.get("gamma", 0.0))
+    sub = float(params.get("subsample", 1.0))
+    col = float(params.get("colsample_bytree", 1.0))
+    alpha = float(params.get("reg_alpha", 0.0))
+    lam = float(params.get("reg_lambda", 1.0))
+    d = x.shape[1]
+    xx = np.vstack([x, x])
+    counts = np.concatenate([c0, c1]).astype(np.int64)
+    y = np.concatenate([np.zeros(len(c0)), np.ones(len(c1))])
+    margin = np.zeros(len(y))
+    eval_margins = [np.zeros(len(e[0])) for e in eval_sets]
+    history = []
+    gains = [[] for _ in range(d)]
+    trees = []
+    n_cols = max(1, int(col * d))
+    for _ in range(n_rounds):
+        w = rng.binomial(counts, sub).astype(float) if sub < 1.0 else counts.astype(float)
+        p = _sigmoid(margin)
+        g, h = w * (p - y), w * p * (1 - p)
+        feats = np.sort(rng.choice(d, size=n_cols, replace=False)) if n_cols < d else np.arange(d)
+        tree = _grow_second_order(xx, g, h, feats, depth, mcw, gamma, alpha, lam, gains)
+        tree.value = [v * lr for v in tree.value]
+        margin = margin + tree.predict(xx)
+        trees.append(tree)
+        for i, e in enumerate(eval_sets):
+            eval_margins[i] = eval_margins[i] + tree.predict(e[0])
+        if eval_sets:
+            history.append([m.copy() for m in eval_margins])
+    imps = np.array([np.mean(gs) if gs else 0.0 for gs in gains])
+    return trees, imps, history
+
+
+def margin_probability(trees, x) -> np.ndarray:
+    z = np.zeros(len(x))
+    for t in trees:
+        z += t.predict(x)
+    return _sigmoid(z)
+
+
+def cell_auc(score, c0, c1) -> float:
+    """AUC of per-cell scores with label counts, ties counting half."""
+    order = np.argsort(score, kind="mergesort")
+    s, n0, n1 = score[order], c0[order], c1[order]
+    p, n = n1.sum(), n0.sum()
+    if p == 0 or n == 0:
+        return float("nan")
+    wins = 0.0
+    below = 0.0
+    i = 0
+    while i < len(s):
+        j = i
+        while j + 1 < len(s) and s[j + 1] == s[i]:
+            j += 1
+        pos_here, neg_here = n1[i : j + 1].sum(), n0[i : j + 1].sum()
+        wins += pos_here * (below + 0.5 * neg_here)
+        below += neg_here
+        i = j + 1
+    return float(wins / (p * n))

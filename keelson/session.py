@@ -46,3 +46,30 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     root = checkpoint_root(spark)
     path = os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (like ``--py-files``).
+
+    Zips the package once per session into the shared checkpoint folder and
+    registers it with ``addPyFile``.  Harmless when the package is already
+    installed on the executors.
+    """
+    import zipfile
+
+    import keelson
+
+    if spark.conf.get("keelson.shipped", "false") == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(keelson.__file__))
+    target = scratch_dir(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "keelson.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("keelson.shipped", "true")
