@@ -49,10 +49,11 @@ def forest_args(params: dict, d: int):
 def fit_predict(kind: str, params: dict, x, c0, c1, queries, rng, n_trees=None):
     """Fit one model on weighted cells; return (probability per query row, importances)."""
     d = x.shape[1]
+    x, c0, c1 = tr.collapse(x, c0, c1)
     if kind == "random_forest":
         n = int(n_trees if n_trees is not None else params.get("n_estimators", 100))
-        trees, imps = tr.forest(x, c0, c1, n, rng, **forest_args(params, d))
-        return tr.forest_probability(trees, queries), imps
+        model, imps = tr.forest(x, c0, c1, n, rng, **forest_args(params, d))
+        return model.probability(queries), imps
     if kind == "gradient_boosting":
         init, trees, lr, imps = tr.gradient_boosting(x, c0, c1, params, rng)
         return tr.boosting_probability(init, trees, lr, queries), imps

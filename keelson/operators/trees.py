@@ -106,29 +106,164 @@ def grow_gini_tree(x, w0, w1, rng, max_features=None, min_split=2.0, min_leaf=1.
     return tree
 
 
+def collapse(x, c0, c1):
+    """Merge cells with equal patterns (summing their label counts); exact for every grower here."""
+    if len(x) == 0:
+        return x, c0, c1
+    u, inv = np.unique(x, axis=0, return_inverse=True)
+    inv = inv.reshape(-1)
+    return u, np.bincount(inv, weights=c0, minlength=len(u)), np.bincount(inv, weights=c1, minlength=len(u))
+
+
+@dataclass
+class Forest:
+    """All trees of a forest in flat node arrays; ``roots[t]`` is tree t's root."""
+
+    feature: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    roots: np.ndarray
+
+    def probability(self, q: np.ndarray) -> np.ndarray:
+        if len(self.roots) == 0:
+            return np.zeros(len(q))
+        n_q = len(q)
+        node = np.repeat(self.roots[:, None], n_q, axis=1)
+        cols = np.broadcast_to(np.arange(n_q)[None, :], node.shape)
+        while True:
+            f = self.feature[node]
+            inner = f >= 0
+            if not inner.any():
+                break
+            bit = q[cols, np.where(inner, f, 0)] > 0.5
+            node = np.where(inner, np.where(bit, self.right[node], self.left[node]), node)
+        return self.value[node].mean(axis=0)
+
+
 def forest(x, c0, c1, n_trees, rng, max_features=None, min_split=2.0, min_leaf=1.0, bootstrap=True, max_depth=None):
-    """Random forest on cells; returns (trees, normalised importances)."""
-    d = x.shape[1]
+    """Random forest of Gini trees on weighted cells, grown level by level for all trees at once.
+
+    Every level computes, for all frontier nodes of all trees together, the
+    class weight on the ``x_j == 1`` side of every feature (one sorted
+    ``reduceat``), draws the features each node may try (random keys), and
+    splits every node on its best allowed feature.  Returns (Forest,
+    importances) where importances average the per-tree normalised
+    impurity decreases.
+    """
+    n_p, d = x.shape
     counts = np.concatenate([c0, c1]).astype(np.int64)
     total = int(counts.sum())
-    trees, imps = [], np.zeros(d)
-    for _ in range(n_trees):
-        if bootstrap and total > 0:
-            draw = rng.multinomial(total, counts / total).astype(float)
-            w0, w1 = draw[: len(c0)], draw[len(c0):]
+    if bootstrap and total > 0:
+        w = rng.multinomial(total, counts / total, size=n_trees).astype(float)
+    else:
+        w = np.tile(counts.astype(float), (n_trees, 1))
+    w0, w1 = w[:, :n_p], w[:, n_p:]
+    tree_t, pat = np.nonzero((w0 + w1) > 0)
+    pw0, pw1 = w0[tree_t, pat], w1[tree_t, pat]
+    px = x[pat]
+    feature = [np.full(n_trees, -1)]
+    left = [np.full(n_trees, -1)]
+    right = [np.full(n_trees, -1)]
+    value = [np.zeros(n_trees)]
+    owner = [np.arange(n_trees)]
+    count = n_trees
+    assign = tree_t.copy()  # node of every (tree, pattern) entry
+    frontier = np.arange(n_trees)
+    root_weight = np.bincount(tree_t, weights=pw0 + pw1, minlength=n_trees)
+    imp = np.zeros((n_trees, d))
+    depth = 0
+    mf = d if max_features is None else max(1, min(int(max_features), d))
+    while frontier.size:
+        m = frontier.size
+        local = np.full(count, -1)
+        local[frontier] = np.arange(m)
+        li = local[assign]
+        live = li >= 0
+        li, e0, e1, ex = li[live], pw0[live], pw1[live], px[live]
+        order = np.argsort(li, kind="stable")
+        li, e0, e1, ex = li[order], e0[order], e1[order], ex[order]
+        starts = np.flatnonzero(np.r_[True, li[1:] != li[:-1]])
+        nodes_here = li[starts]
+        n0 = np.zeros(m)
+        n1 = np.zeros(m)
+        r0 = np.zeros((m, d))
+        r1 = np.zeros((m, d))
+        n0[nodes_here] = np.add.reduceat(e0, starts)
+        n1[nodes_here] = np.add.reduceat(e1, starts)
+        r0[nodes_here] = np.add.reduceat(e0[:, None] * ex, starts, axis=0)
+        r1[nodes_here] = np.add.reduceat(e1[:, None] * ex, starts, axis=0)
+        n = n0 + n1
+        vals = np.where(n > 0, n1 / np.where(n > 0, n, 1), 0.0)
+        node_value = np.concatenate(value)
+        node_value[frontier] = vals
+        value = [node_value]
+        l0, l1 = n0[:, None] - r0, n1[:, None] - r1
+        nl, nr = l0 + l1, r0 + r1
+        splits = (nl > 0) & (nr > 0)
+        valid = splits & (nl >= min_leaf) & (nr >= min_leaf)
+        keys = rng.random((m, d))
+        keys[~splits] = np.inf
+        tried = np.zeros((m, d), dtype=bool)
+        if mf < d:
+            pick = np.argsort(keys, axis=1)[:, :mf]
+            np.put_along_axis(tried, pick, True, axis=1)
+            tried &= splits
         else:
-            w0, w1 = c0.astype(float), c1.astype(float)
-        imp = np.zeros(d)
-        trees.append(grow_gini_tree(x, w0, w1, rng, max_features, min_split, min_leaf, max_depth, imp))
-        if imp.sum() > 0:
-            imps += imp / imp.sum()
-    return trees, imps
-
-
-def forest_probability(trees, x) -> np.ndarray:
-    if not trees:
-        return np.zeros(len(x))
-    return np.mean([t.predict(x) for t in trees], axis=0)
+            tried = splits
+        with np.errstate(divide="ignore", invalid="ignore"):
+            score = (l0 * l0 + l1 * l1) / nl + (r0 * r0 + r1 * r1) / nr
+        score = np.where(valid & tried, score, -np.inf)
+        best = np.argmax(score, axis=1)
+        best_score = score[np.arange(m), best]
+        parent = np.where(n > 0, (n0 * n0 + n1 * n1) / np.where(n > 0, n, 1), 0.0)
+        gain = best_score - parent
+        ok = (n >= min_split) & (n0 > 0) & (n1 > 0) & np.isfinite(best_score) & (gain > 1e-12)
+        if max_depth is not None and depth >= max_depth:
+            ok[:] = False
+        split_nodes = frontier[ok]
+        if split_nodes.size == 0:
+            break
+        k = split_nodes.size
+        feat_all = np.concatenate(feature)
+        left_all = np.concatenate(left)
+        right_all = np.concatenate(right)
+        own_all = np.concatenate(owner)
+        feat_all[split_nodes] = best[ok]
+        left_ids = count + 2 * np.arange(k)
+        right_ids = left_ids + 1
+        left_all[split_nodes] = left_ids
+        right_all[split_nodes] = right_ids
+        owners = own_all[split_nodes]
+        np.add.at(imp, (owners, best[ok]), gain[ok] / np.maximum(root_weight[owners], 1e-300))
+        feature = [feat_all, np.full(2 * k, -1)]
+        left = [left_all, np.full(2 * k, -1)]
+        right = [right_all, np.full(2 * k, -1)]
+        value = [value[0], np.zeros(2 * k)]
+        owner = [own_all, np.repeat(owners, 2)]
+        count += 2 * k
+        feat_of = np.concatenate(feature)
+        moving = np.isin(assign, split_nodes)
+        f = feat_of[assign[moving]]
+        bit = px[moving, f] > 0.5
+        assign[moving] = np.where(bit, np.concatenate(right)[assign[moving]], np.concatenate(left)[assign[moving]])
+        frontier = np.concatenate([left_ids, right_ids])
+        depth += 1
+    fr = Forest(
+        np.concatenate(feature),
+        np.concatenate(left),
+        np.concatenate(right),
+        np.concatenate(value),
+        np.arange(n_trees),
+    )
+    sums = imp.sum(axis=1)
+    used = sums > 0
+    importances = (imp[used] / sums[used][:, None]).sum(axis=0) if used.any() else np.zeros(d)
+    return fr, importances
+
+
+def forest_probability(model, x) -> np.ndarray:
+    return model.probability(x)
 
 
 # ----------------------------------------------------------------- regression trees
