@@ -159,26 +159,36 @@ def correlation_matrix(encoded: DataFrame, names, vector: str = "x") -> DataFram
     spark = encoded.sparkSession
     names = list(names)
     d = len(names)
-    n = float(encoded.count())
+    # Identical vectors are merged first (one partially aggregated group-by),
+    # so the pair expansion below runs once per distinct vector, weighted.
+    weighted = encoded.groupBy(F.col(vector).alias("__v")).agg(F.count(F.lit(1)).cast("double").alias("__w"))
+    n = float(weighted.agg(F.sum("__w")).first()[0] or 0.0)
     nz = F.filter(
-        F.transform(F.col(vector), lambda v, i: F.struct(i.alias("pos"), v.alias("val"))),
+        F.transform(F.col("__v"), lambda v, i: F.struct(i.alias("pos"), v.alias("val"))),
         lambda e: e["val"] != 0,
     )
-    rows = encoded.select(nz.alias("nz"))
+    rows = weighted.select(nz.alias("nz"), "__w")
     pairs = rows.select(
         F.explode(
             F.flatten(
                 F.transform(
                     F.col("nz"),
                     lambda a: F.transform(
-                        F.col("nz"), lambda b: F.struct(a["pos"].alias("a"), b["pos"].alias("b"), (a["val"] * b["val"]).alias("p"))
+                        F.col("nz"),
+                        lambda b: F.struct(
+                            a["pos"].alias("a"), b["pos"].alias("b"), (a["val"] * b["val"] * F.col("__w")).alias("p")
+                        ),
                     ),
                 )
             )
         ).alias("e")
     ).select("e.*")
     co = pairs.groupBy("a", "b").agg(F.sum("p").alias("sab"))
-    sums = rows.select(F.explode("nz").alias("e")).groupBy(F.col("e.pos").alias("j")).agg(F.sum("e.val").alias("s"))
+    sums = (
+        rows.select(F.explode("nz").alias("e"), "__w")
+        .groupBy(F.col("e.pos").alias("j"))
+        .agg(F.sum(F.col("e.val") * F.col("__w")).alias("s"))
+    )
     grid = spark.createDataFrame([(j, k, names[j], names[k]) for j in range(d) for k in range(d)], "a int, b int, na string, nb string")
     diag = co.where(F.col("a") == F.col("b")).select(F.col("a").alias("j"), F.col("sab").alias("sq"))
     stats = sums.join(diag, "j", "full_outer").select("j", F.coalesce("s", F.lit(0.0)).alias("s"), F.coalesce("sq", F.lit(0.0)).alias("sq"))
