@@ -145,7 +145,7 @@ def top_k(df: DataFrame, order, k: int) -> DataFrame:
     return best.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def correlation_matrix(encoded: DataFrame, names, vector: str = "x") -> DataFrame:
+def correlation_matrix(encoded: DataFrame, names, vector: str = "x", weight: str | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of positions of a sparse vector column.
 
     ``encoded`` holds an ``array<double>`` column ``vector`` whose positions
@@ -161,7 +161,11 @@ def correlation_matrix(encoded: DataFrame, names, vector: str = "x") -> DataFram
     d = len(names)
     # Identical vectors are merged first (one partially aggregated group-by),
     # so the pair expansion below runs once per distinct vector, weighted.
-    weighted = encoded.groupBy(F.col(vector).alias("__v")).agg(F.count(F.lit(1)).cast("double").alias("__w"))
+    # A caller holding already-merged rows passes their multiplicity as ``weight``.
+    if weight is None:
+        weighted = encoded.groupBy(F.col(vector).alias("__v")).agg(F.count(F.lit(1)).cast("double").alias("__w"))
+    else:
+        weighted = encoded.select(F.col(vector).alias("__v"), F.col(weight).cast("double").alias("__w"))
     n = float(weighted.agg(F.sum("__w")).first()[0] or 0.0)
     nz = F.filter(
         F.transform(F.col("__v"), lambda v, i: F.struct(i.alias("pos"), v.alias("val"))),

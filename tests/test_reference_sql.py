@@ -2,7 +2,7 @@
 
 import pytest
 
-from keelson.plans import design, exploration, uploads
+from keelson.plans import bayes, design, exploration, neighbours, uploads
 from keelson.plans.sql import load
 from keelson.streaming import jobs as streams
 from keelson.testing import compare, duck
@@ -50,6 +50,14 @@ JOBS = {
     "late_submission_counts": uploads.late_submission_counts,
     "prediction_sink": uploads.prediction_sink,
     "prediction_scan": uploads.prediction_scan,
+    "multinomial_nb": bayes.multinomial_nb,
+    "cross_val_score": bayes.cross_val_score,
+    "search_results": bayes.search_results,
+    "grid_search": bayes.grid_search,
+    "batch_predict": bayes.batch_predict,
+    "oof_train": bayes.oof_train,
+    "oof_test_mean": bayes.oof_test_mean,
+    "knn_classifier": neighbours.knn_classifier,
 }
 
 STREAMS = {
