@@ -272,48 +272,68 @@ def forest_probability(model, x) -> np.ndarray:
 def _grow_regression(x, w, target_sum, rng, max_features, min_split, min_leaf, max_depth, importance):
     """Depth-limited least-squares tree (Friedman's improvement) on weighted cells.
 
-    ``target_sum`` holds weight * residual per cell.  Leaf values are filled
-    in by the caller; the tree stores leaf membership only.
+    Grown level by level: the weight and target sums of every frontier node
+    on the ``x_j == 1`` side of every feature come from one small matrix
+    product per level.  ``target_sum`` holds weight * residual per cell.
+    Leaf values are filled in by the caller; the tree stores the structure.
     """
-    d = x.shape[1]
+    n_cells, d = x.shape
     tree = Tree()
-    stack = [(np.nonzero(w > 0)[0], 0, None, None)]
-    while stack:
-        idx, depth, parent, side = stack.pop()
-        node = tree.add(0.0)
-        if parent is not None:
-            (tree.right if side else tree.left)[parent] = node
-        ww, ts = w[idx], target_sum[idx]
-        n = ww.sum()
-        if n < min_split or depth >= max_depth or n <= 0:
-            continue
-        mean = ts.sum() / n
-        if np.allclose(ts, ww * mean):
-            continue
-        xs = x[idx]
-        nr = ww @ xs
-        sr = ts @ xs
-        nl, sl = n - nr, ts.sum() - sr
+    root = tree.add(0.0)
+    node_of = np.full(n_cells, root)
+    node_of[w <= 0] = -1
+    frontier = [root]
+    depth = 0
+    wx = w[:, None] * x
+    tx = target_sum[:, None] * x
+    t2 = np.where(w > 0, target_sum * target_sum / np.where(w > 0, w, 1), 0.0)
+    mf = d if max_features is None else max(1, min(int(max_features), d))
+    while frontier and depth < max_depth:
+        m = len(frontier)
+        index = {nd: i for i, nd in enumerate(frontier)}
+        member = np.zeros((m, n_cells))
+        for nd, i in index.items():
+            member[i, node_of == nd] = 1.0
+        n = member @ w
+        tsum = member @ target_sum
+        sq = member @ t2
+        nr = member @ wx
+        sr = member @ tx
+        nl, sl = n[:, None] - nr, tsum[:, None] - sr
         splits = (nl > 0) & (nr > 0)
         valid = splits & (nl >= min_leaf) & (nr >= min_leaf)
-        order = [f for f in rng.permutation(d) if splits[f]]
-        if max_features is not None:
-            order = order[: max(1, max_features)]
-        chosen = np.asarray([f for f in order if valid[f]], dtype=int)
-        if chosen.size == 0:
-            continue
+        keys = rng.random((m, d))
+        keys[~splits] = np.inf
+        if mf < d:
+            tried = np.zeros((m, d), dtype=bool)
+            np.put_along_axis(tried, np.argsort(keys, axis=1)[:, :mf], True, axis=1)
+            tried &= splits
+        else:
+            tried = splits
         with np.errstate(divide="ignore", invalid="ignore"):
-            diff = sl[chosen] / nl[chosen] - sr[chosen] / nr[chosen]
-            score = nl[chosen] * nr[chosen] / n * diff * diff
-        best = int(chosen[int(np.argmax(score))])
-        if score.max() <= 1e-15:
-            continue
-        if importance is not None:
-            importance[best] += float(score.max())
-        tree.feature[node] = best
-        on = xs[:, best] > 0.5
-        stack.append((idx[on], depth + 1, node, True))
-        stack.append((idx[~on], depth + 1, node, False))
+            diff = sl / nl - sr / nr
+            score = np.where(valid & tried, nl * nr / n[:, None] * diff * diff, -np.inf)
+        best = np.argmax(score, axis=1)
+        best_score = score[np.arange(m), best]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            spread = sq - np.where(n > 0, tsum * tsum / np.where(n > 0, n, 1), 0.0)
+        ok = (n >= min_split) & np.isfinite(best_score) & (best_score > 1e-15) & (spread > 1e-12 * np.maximum(sq, 1e-300))
+        nxt = []
+        for i, nd in enumerate(frontier):
+            if not ok[i]:
+                continue
+            f = int(best[i])
+            if importance is not None:
+                importance[f] += float(best_score[i])
+            tree.feature[nd] = f
+            lft, rgt = tree.add(0.0), tree.add(0.0)
+            tree.left[nd], tree.right[nd] = lft, rgt
+            here = node_of == nd
+            node_of[here & (x[:, f] > 0.5)] = rgt
+            node_of[here & (x[:, f] <= 0.5)] = lft
+            nxt += [lft, rgt]
+        frontier = nxt
+        depth += 1
     return tree
 
 
