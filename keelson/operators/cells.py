@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.operators.encoding import CategoryDictionary, design_vector, level_index
+from keelson.operators.encoding import CategoryDictionary, level_index
 
 DEFAULT_MAX_CELLS = 2_000_000
 

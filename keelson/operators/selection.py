@@ -159,7 +159,7 @@ def params_text(params: dict):
     """A parameter dict as name -> text, for map<string,string> result columns."""
     def fmt(v):
         if v is None:
-            return "None"
+            return "none"
         if isinstance(v, bool):
             return "true" if v else "false"
         if isinstance(v, float):

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.functions.features import FAMILY_BANDS, FARE_BANDS_SENTINEL, band, contains_flag, family_size, fill
+from keelson.functions.features import FAMILY_BANDS, band, contains_flag, family_size, fill
 from keelson.operators import encoding, folds, knn, selection, submissions, weights
 from keelson.operators.features import drop_columns, features_mean, features_sentinel
 from keelson.operators.profile import correlation_matrix

@@ -36,6 +36,8 @@ JOBS = {
     "category_dictionary": design.category_dictionary,
     "one_hot_full": design.one_hot_full,
     "one_hot_apply": design.one_hot_apply,
+    "one_hot_drop_first": design.one_hot_drop_first,
+    "one_hot_apply_strict": design.one_hot_apply_strict,
     "correlation_matrix": design.correlation_matrix,
     "stratified_folds": design.stratified_folds,
     "balanced_weights": design.balanced_weights,
@@ -65,6 +67,7 @@ STREAMS = {
     "stream_prediction_upsert": (streams.stream_prediction_upsert, "stream_prediction_upsert"),
     "stream_submission_tally": (streams.stream_submission_tally, "stream_submission_tally"),
     "late_submission_counts_stream": (streams.late_submission_counts_stream, "late_submission_counts"),
+    "stream_score_arrivals": (streams.stream_score_arrivals, "stream_score_arrivals"),
 }
 
 
