@@ -37,7 +37,8 @@ def fold_cells(rows: DataFrame, dictionary: CategoryDictionary, label: str = "su
     is -1 when ``rows`` carries no fold column.
     """
     fold_col = F.col(fold) if fold and fold in rows.columns else F.lit(-1)
-    keyed = rows.select(pattern_key(dictionary).alias("key"), fold_col.cast("int").alias("fold"), F.col(label).alias("__y"))
+    key = F.col("key") if "key" in rows.columns else pattern_key(dictionary)
+    keyed = rows.select(key.alias("key"), fold_col.cast("int").alias("fold"), F.col(label).alias("__y"))
     cells = keyed.groupBy("key", "fold").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("__y") == 1, 1)).alias("pos")
     )

@@ -19,7 +19,7 @@ class Workload:
     """Training and test features of one recipe, its dictionary and its fold cells."""
 
     spark: SparkSession
-    train: DataFrame  # features with passenger_id, survived, fold
+    train: DataFrame  # passenger_id, survived, fold and the pattern key of the features
     test: DataFrame  # features with passenger_id
     dictionary: CategoryDictionary
     _cells: DataFrame | None = field(default=None, repr=False)
@@ -36,7 +36,7 @@ class Workload:
         return self._cells
 
     def train_x(self) -> DataFrame:
-        return one_hot(self.train, self.dictionary, keep=("passenger_id", "survived", "fold"))
+        return self.train.select("passenger_id", "survived", "fold", cellops.key_vector(self.dictionary).alias("x"))
 
     def test_x(self) -> DataFrame:
         return one_hot(self.test, self.dictionary, keep=("passenger_id",))
@@ -47,7 +47,14 @@ def sentinel_workload(spark: SparkSession, base: str) -> Workload:
     tr = features_sentinel(tables.train(spark, base), "train")
     te = features_sentinel(tables.test(spark, base), "test")
     d = fit_dictionary(tr, FEATURES)
-    return Workload(spark, stratified_folds(tr), te, d)
+    return Workload(spark, keyed_folds(tr, d), te, d)
+
+
+def keyed_folds(features: DataFrame, dictionary: CategoryDictionary) -> DataFrame:
+    """Stratified folds over (id, label, pattern key): the fold ranking shuffles
+    three narrow columns instead of every feature."""
+    narrow = features.select("passenger_id", "survived", cellops.pattern_key(dictionary).alias("key"))
+    return stratified_folds(narrow).select("passenger_id", "survived", "fold", "key")
 
 
 def mean_workload(spark: SparkSession, base: str) -> Workload:
@@ -56,4 +63,4 @@ def mean_workload(spark: SparkSession, base: str) -> Workload:
     tr = features_mean(raw_tr, "train", mean_fare(raw_tr))
     te = features_mean(raw_te, "test", mean_fare(raw_te))
     d = fit_dictionary(tr, FEATURES).with_drop_first()
-    return Workload(spark, stratified_folds(tr), te, d)
+    return Workload(spark, keyed_folds(tr, d), te, d)
