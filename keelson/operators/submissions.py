@@ -254,3 +254,27 @@ def late_counts(submissions: DataFrame, model_runs: DataFrame, grace_seconds: in
         F.coalesce("late", F.lit(0)).cast("bigint").alias("late"),
         "latest",
     )
+
+
+def run_consensus(current: DataFrame, test: DataFrame, runs) -> DataFrame:
+    """Per run: how often its current test labels agree with the cross-run majority.
+
+    The consensus of a test passenger is the majority of the listed runs'
+    current labels (a tie gives 0); it comes from one group-by per
+    passenger, so no pairs of runs are formed.  ``compared`` counts the
+    run's test passengers, ``agree`` those matching the consensus.
+    """
+    mine = current.where(F.col("run_id").isin(list(runs))).join(test.select("passenger_id"), "passenger_id", "left_semi")
+    consensus = mine.groupBy("passenger_id").agg(
+        F.when(F.sum("survived") > F.count(F.lit(1)) - F.sum("survived"), 1).otherwise(0).alias("consensus")
+    )
+    scored = mine.join(consensus, "passenger_id")
+    per_run = scored.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("compared"), F.count(F.when(F.col("survived") == F.col("consensus"), 1)).alias("agree")
+    )
+    return per_run.select(
+        "run_id",
+        F.col("compared").cast("bigint").alias("compared"),
+        F.col("agree").cast("bigint").alias("agree"),
+        (F.col("agree") / F.col("compared")).alias("agreement"),
+    )

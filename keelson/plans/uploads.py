@@ -88,3 +88,9 @@ def prediction_sink(spark: SparkSession, base: str, run_id: str = "run-5d1d2e",
 def prediction_scan(spark: SparkSession, base: str, run_id: str = "run-6a0b77") -> DataFrame:
     """One earlier run's current predictions, ids outside the test table kept."""
     return _current(spark, base).where(F.col("run_id") == run_id).select("passenger_id", "survived")
+
+
+def run_consensus(spark: SparkSession, base: str) -> DataFrame:
+    """Each run's agreement with the majority label of all runs, over test passengers."""
+    runs = subs.run_ids(tables.model_runs(spark, base))
+    return subs.run_consensus(_current(spark, base), tables.test(spark, base), runs)

@@ -52,6 +52,7 @@ JOBS = {
     "late_submission_counts": uploads.late_submission_counts,
     "prediction_sink": uploads.prediction_sink,
     "prediction_scan": uploads.prediction_scan,
+    "run_consensus": uploads.run_consensus,
     "multinomial_nb": bayes.multinomial_nb,
     "cross_val_score": bayes.cross_val_score,
     "search_results": bayes.search_results,
