@@ -97,6 +97,8 @@ def read_csv_table(
         spark.read.option("header", True)
         .option("escape", '"')
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(text_schema)
         .csv(path)
     )
