@@ -73,6 +73,7 @@ def stratified_folds(
         "__offset",
         F.sum("__cnt").over(Window.partitionBy(label).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)),
     ).select(label, "__range", F.coalesce(F.col("__offset"), F.lit(0)).alias("__offset"))
+    # offsets has one row per (class, id range): its size is fixed by ``ranges``, not by the data.
     ranked = local.join(F.broadcast(offsets), [label, "__range"]).withColumn(
         "__rank", F.col("__offset") + F.col("__local")
     )

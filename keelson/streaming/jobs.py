@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators import naive_bayes as nb
+from keelson.operators.common import bounded_broadcast
 from keelson.operators.cells import fold_cells
 from keelson.operators.encoding import fit_dictionary, one_hot
 from keelson.operators.features import FEATURES, features_sentinel
@@ -157,7 +158,7 @@ def late_counts_stream(spark: SparkSession, folder: str, target: str, checkpoint
     runs = read_table(spark, table_path(folder, "model_runs"), MODEL_RUNS).select("run_id", "started_at")
     up = stream_table(spark, folder, "submissions", SUBMISSIONS).select("run_id", "scored_at")
     cutoff = F.col("started_at") + F.make_interval(secs=F.lit(grace_seconds))
-    counts = up.join(F.broadcast(runs), "run_id").groupBy("run_id").agg(
+    counts = up.join(bounded_broadcast(runs), "run_id").groupBy("run_id").agg(
         F.count(F.when(F.col("scored_at") < cutoff, 1)).alias("on_time"),
         F.count(F.when(F.col("scored_at") >= cutoff, 1)).alias("late"),
         F.max("scored_at").alias("latest"),
