@@ -97,3 +97,31 @@ def test_results_do_not_depend_on_partitioning(spark, small):
         assert ok, msg
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_validation_writes_quarantine_and_clean_rows(spark, odd, tmp_path):
+    q, v = str(tmp_path / "quarantine"), str(tmp_path / "valid")
+    uploads.submission_validation(spark, odd, q, v).collect()
+    con = duck(odd)
+    total = con.execute("SELECT count(*) FROM submissions").fetchall()[0][0]
+    bad = con.execute(
+        "SELECT count(*) FROM submissions WHERE NOT (COALESCE(survived IN (0, 1), false) "
+        "AND passenger_id IN (SELECT passenger_id FROM test_passengers))"
+    ).fetchall()[0][0]
+    assert spark.read.parquet(q).count() == bad
+    assert spark.read.parquet(v).count() == total - bad
+
+
+def test_split_label_predictors_rejoin_to_input(spark, small, tmp_path):
+    path = str(tmp_path / "predictors")
+    labels = exploration.split_label(spark, small, path)
+    predictors = spark.read.parquet(path)
+    assert "survived" not in predictors.columns and len(predictors.columns) == 11
+    rejoined = labels.join(predictors, "passenger_id")
+    ok, msg = compare(
+        rejoined.select(exploration.RAW_COLUMNS),
+        duck(small),
+        "SELECT passenger_id, survived, pclass, name, sex, age, sibsp, parch, ticket, "
+        "CASE WHEN isnan(fare) THEN NULL ELSE fare END AS fare, cabin, embarked FROM train_passengers",
+    )
+    assert ok, msg
