@@ -67,29 +67,36 @@ def _task_rng(seed: int, task: int):
     return np.random.default_rng([int(seed), int(task)])
 
 
-def run_tasks(spark: SparkSession, tasks, payload, fn, schema: str) -> DataFrame:
-    """Run ``fn(spec, payload, rng)`` for every task spec as Spark tasks.
-
-    ``fn`` returns a list of row tuples matching ``schema``.  Tasks are
-    spread one per partition, up to a few per core.
+def run_tasks(spark: SparkSession, tasks, payload, fn, schema: str, reduce=None):
+    """Run ``fn(spec, payload, rng)`` for every task spec as Spark tasks and collect the result.
+
+    ``fn`` returns a list of row tuples matching ``schema``; ``reduce``
+    (optional) aggregates the task rows on the executors before they are
+    collected.  Tasks are spread one per partition, up to a few per core.
+    The payload is shipped once as a broadcast variable and destroyed
+    afterwards, so long sessions do not accumulate them.
     """
     ship_package(spark)
     bc = spark.sparkContext.broadcast(payload)
-    specs = [(i, json.dumps(t)) for i, t in enumerate(tasks)]
-    parallel = max(1, min(len(specs), 4 * spark.sparkContext.defaultParallelism))
-    table = spark.createDataFrame(specs, "task int, spec string").repartition(parallel)
-    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
-
-    def run(batches):
-        data = bc.value
-        for pdf in batches:
-            out = []
-            for task, spec in zip(pdf["task"], pdf["spec"]):
-                s = json.loads(spec)
-                out.extend(fn(s, data, _task_rng(s.get("seed", 0), task)))
-            yield pd.DataFrame(out, columns=columns)
-
-    return table.mapInPandas(run, schema)
+    try:
+        specs = [(i, json.dumps(t)) for i, t in enumerate(tasks)]
+        parallel = max(1, min(len(specs), 4 * spark.sparkContext.defaultParallelism))
+        table = spark.createDataFrame(specs, "task int, spec string").repartition(parallel)
+        columns = [c.strip().split(" ")[0] for c in schema.split(",")]
+
+        def run(batches):
+            data = bc.value
+            for pdf in batches:
+                out = []
+                for task, spec in zip(pdf["task"], pdf["spec"]):
+                    s = json.loads(spec)
+                    out.extend(fn(s, data, _task_rng(s.get("seed", 0), task)))
+                yield pd.DataFrame(out, columns=columns)
+
+        df = table.mapInPandas(run, schema)
+        return (reduce(df) if reduce is not None else df).collect()
+    finally:
+        bc.destroy()
 
 
 def _cv_fit(spec, data: LocalCells, rng):
@@ -112,9 +119,9 @@ def cv_scores(spark: SparkSession, cells: LocalCells, kind: str, candidates, see
         for i, p in enumerate(candidates)
         for f in folds
     ]
-    df = run_tasks(spark, tasks, cells, _cv_fit, "candidate int, fold int, correct double, rows double")
+    rows = run_tasks(spark, tasks, cells, _cv_fit, "candidate int, fold int, correct double, rows double")
     out = {i: {} for i in range(len(candidates))}
-    for r in df.collect():
+    for r in rows:
         out[r["candidate"]][r["fold"]] = (int(r["correct"]), int(r["rows"]))
     return out
 
@@ -144,10 +151,14 @@ def fit_and_score(spark: SparkSession, cells: LocalCells, queries: np.ndarray, k
         tasks = [{"kind": kind, "params": params, "chunk": i, "n_trees": s, "seed": seed} for i, s in enumerate(sizes) if s]
     else:
         tasks = [{"kind": kind, "params": params, "chunk": 0, "seed": seed}]
-    df = run_tasks(
-        spark, tasks, (cells, queries), _fit_chunk, "chunk int, idx int, value double, weight double, feature int"
+    agg = run_tasks(
+        spark,
+        tasks,
+        (cells, queries),
+        _fit_chunk,
+        "chunk int, idx int, value double, weight double, feature int",
+        reduce=lambda df: df.groupBy("idx").sum("value", "weight"),
     )
-    agg = df.groupBy("idx").sum("value", "weight").collect()
     prob = np.zeros(len(queries))
     imps = np.zeros(cells.x.shape[1])
     for r in agg:
