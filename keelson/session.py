@@ -27,33 +27,33 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """Return the shared checkpoint folder of this session, a path or URI.
 
-    On a cluster this setting names a folder every executor can reach.  Only
-    when it is unset (a laptop or a test) do we pick a private folder and
-    record it in the session, so later calls agree on it.
+    On a cluster ``spark.checkpoint.dir`` names a folder that the driver and
+    every executor can reach.  A local session without that setting gets a
+    private folder; a cluster session without it is an error, because
+    executors could not read what others wrote.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="keelson-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keelson-ckpt-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
-    return path
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (like ``--py-files``).
 
-    Zips the package once per session into the shared checkpoint folder and
-    registers it with ``addPyFile``.  Harmless when the package is already
-    installed on the executors.
+    Zips the package once per session on the driver's own disk; ``addPyFile``
+    sends the archive to the executors.  Harmless when the package is already
+    installed there.
     """
     import zipfile
 
@@ -62,9 +62,7 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get("keelson.shipped", "false") == "true":
         return
     pkg_dir = os.path.dirname(os.path.abspath(keelson.__file__))
-    target = scratch_dir(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "keelson.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="keelson-pyfiles-"), "keelson.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for f in files:
