@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import mixing, quality_rules, simhash
+from keelson.llm import bpe, line_dedup, mixing, quality_rules, simhash
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -32,3 +34,30 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Text measures, n-gram score and verdict of every document."""
     judged = quality_rules.judge(_table(spark, base, "documents"), trusted_documents(spark, base))
     return judged.select("row.doc_id", "*").drop("row")
+
+
+def token_digests(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
+    """Token count and digests of every document's token ids and decoded text.
+
+    ``tokenizer`` is a byte-level BPE file; by default the one in the folder
+    that the environment variable TOKENIZER_DIR names.
+    """
+    codec = bpe.Codec(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return digests(_table(spark, base, "documents"), codec).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def digests(docs: DataFrame, codec: bpe.Codec) -> DataFrame:
+    """``docs`` with ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` added."""
+    encoded = docs.select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", codec.decode(F.col("ids")).alias("decoded"))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with repeated and similar lines taken out."""
+    return line_dedup.dedup_lines(_table(spark, base, "documents").select("doc_id", "text"))

@@ -245,3 +245,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     single = prints.join(groups, prints.fingerprint == groups.node, "left_anti")
     named = linked.union(single.select("fingerprint", "first_id"))
     return found.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """The rows of ``docs`` that name their group: one document of each, the smallest ``doc_id``.
+
+    Keeps the columns of ``docs``.  Of rows that repeat a ``doc_id``, one with
+    the group's text stays; rows without a ``doc_id`` stay only in a group that
+    has no other, and then once.
+    """
+    groups = near_duplicates(docs, shingle_words, max_distance).select("doc_id", "component_id")
+    extra = groups.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("repeated"))
+    heads = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("head")).distinct()
+    kept = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id")).join(heads, F.col("id").eqNullSafe(F.col("head")), "left_semi")
+    marked = kept.join(extra, F.col("id").eqNullSafe(F.col("repeated")), "left")
+    once = marked.where("repeated is not null or id is null").groupBy("id").agg(F.first("row").alias("row"))
+    single = marked.where("repeated is null and id is not null")
+    return single.select("row.*").union(once.select("row.*"))
