@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import bpe, line_dedup, mixing, quality_rules, simhash
+from keelson.llm import (
+    bpe,
+    licenses,
+    line_dedup,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    substring_dedup,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -61,3 +71,23 @@ def digests(docs: DataFrame, codec: bpe.Codec) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every document with repeated and similar lines taken out."""
     return line_dedup.dedup_lines(_table(spark, base, "documents").select("doc_id", "text"))
+
+
+def repeated_paragraphs(spark: SparkSession, base: str) -> DataFrame:
+    """Paragraphs of all documents that repeat an earlier one, exactly or nearly."""
+    return substring_dedup.repeated_paragraphs(_table(spark, base, "documents"))
+
+
+def quality_posteriors(spark: SparkSession, base: str) -> DataFrame:
+    """Posterior quality of every document, given its text, source and language."""
+    return quality_classifier.posteriors(_table(spark, base, "documents"), _table(spark, base, "labels"))
+
+
+def license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Licence notices in all documents, with their family."""
+    return licenses.license_notices(_table(spark, base, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    return vector_search.top_products(_table(spark, base, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
