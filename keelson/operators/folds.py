@@ -29,7 +29,7 @@ def _id_ranges(df: DataFrame, id_col: str, ranges: int):
     probs = [i / ranges for i in range(1, ranges)]
     cuts = df.approxQuantile(id_col, probs, 0.001) if probs else []
     splits = [float("-inf")]
-    for c in sorted(set(float(c) for c in cuts)):
+    for c in sorted(set(float(c) for c in cuts)) or [0.0]:  # a bucketizer needs one inner split
         if c > splits[-1]:
             splits.append(c)
     splits.append(float("inf"))

@@ -145,12 +145,17 @@ def roc_auc(scored: DataFrame, group: str = "run_id", score: str = "score", labe
     )
 
 
-def run_auc(current: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """AUC of each run's current labels against held-out outcomes."""
+def run_auc(current: DataFrame, outcomes: DataFrame, submissions: DataFrame) -> DataFrame:
+    """AUC of each run's current labels against held-out outcomes.
+
+    Every run of ``submissions`` has a row; one without a scored passenger has
+    counts of 0 and no AUC.
+    """
     scored = current.select("run_id", "passenger_id", F.col("survived").cast("double").alias("score")).join(
         outcomes.select("passenger_id", F.col("survived").alias("label")), "passenger_id"
     )
-    return roc_auc(scored)
+    runs = submissions.select("run_id").distinct()
+    return runs.join(roc_auc(scored), "run_id", "left").fillna(0, ["positives", "negatives"])
 
 
 def holdout_leaderboard(current: DataFrame, outcomes: DataFrame, model_runs: DataFrame) -> DataFrame:

@@ -14,6 +14,6 @@ WITH cur AS (
          count(*) FILTER (WHERE y = 0 AND p = 1) AS n1, count(*) FILTER (WHERE y = 0 AND p = 0) AS n0
   FROM j GROUP BY run_id
 )
-SELECT run_id, pos AS positives, neg AS negatives,
+SELECT run_id, coalesce(pos, 0) AS positives, coalesce(neg, 0) AS negatives,
        CASE WHEN pos > 0 AND neg > 0 THEN (p1 * n0 + 0.5 * (p1 * n1 + p0 * n0))::DOUBLE / (pos * neg) END AS auc
-FROM c
+FROM (SELECT DISTINCT run_id FROM submissions) LEFT JOIN c USING (run_id)

@@ -47,7 +47,7 @@ def prediction_diff(spark: SparkSession, base: str, run_a: str = "run-5d1c3a", r
 
 
 def roc_auc(spark: SparkSession, base: str) -> DataFrame:
-    return subs.run_auc(_current(spark, base), tables.outcomes(spark, base))
+    return subs.run_auc(_current(spark, base), tables.outcomes(spark, base), tables.submissions(spark, base))
 
 
 def holdout_leaderboard(spark: SparkSession, base: str) -> DataFrame:

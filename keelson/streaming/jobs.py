@@ -32,11 +32,11 @@ LATE_SCHEMA = "run_id string, on_time bigint, late bigint, latest timestamp"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` and files arriving later as ``<name>*.parquet`` as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Read ``<folder>/<name>*.parquet`` as a stream, whether these are files or folders of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    df = reader.parquet(folder)
+    df = reader.parquet(f"{folder}/{name}*.parquet")
     if "fare" in df.columns:
         df = df.withColumn("fare", nan_to_null(F.col("fare")))
     return df

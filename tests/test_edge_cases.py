@@ -191,3 +191,31 @@ def test_current_prediction_tie_goes_to_zero(spark):
     )
     r = submissions.current_predictions(sub).collect()[0]
     assert r["survived"] == 0 and r["copies"] == 3
+
+
+def test_streams_read_folder_tables_like_files(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from keelson.streaming import jobs
+
+    for name in ("submissions", "model_runs"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    key = F.xxhash64("run_id", "rows", "valid")
+    sums = [jobs.stream_submission_tally(spark, str(d)).agg(F.count("*"), F.sum("rows"), F.bit_xor(key)).first() for d in (small, tmp_path)]
+    assert sums[0] == sums[1] and sums[0][1] > 0
+
+
+def test_runs_without_a_scored_passenger_keep_their_row(spark):
+    from keelson.operators.submissions import run_auc
+
+    rows = spark.createDataFrame([("a", 1, 1), ("a", 2, 0), ("b", 9, 1)], "run_id string, passenger_id long, survived int")
+    outcomes = spark.createDataFrame([(1, 1), (2, 0)], "passenger_id long, survived int")
+    found = {r.run_id: (r.positives, r.negatives, r.auc) for r in run_auc(rows, outcomes, rows).collect()}
+    assert found == {"a": (1, 1, 1.0), "b": (0, 0, None)}
+
+
+def test_folds_with_one_id_range(spark):
+    from keelson.operators.folds import stratified_folds
+
+    rows = spark.createDataFrame([(i, i % 2) for i in range(20)], "passenger_id long, survived int")
+    assert [r.fold for r in stratified_folds(rows, ranges=1).orderBy("passenger_id").collect()] == [i // 4 for i in range(20)]
