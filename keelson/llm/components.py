@@ -9,6 +9,8 @@ neighbours costs no more than the same edges spread out.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,3 +53,35 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         roots.select("node", F.col("node").alias("component"))
     )
+
+
+def bucket_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(node, component)`` as though ``verify`` had seen every pair that shares a bucket.
+
+    ``members`` has ``key`` (the bucket) and ``node``.  ``verify`` takes pairs
+    ``(a, b)``, ``a`` above ``b``, and returns those that are links.
+
+    First each member meets the bucket's first and last node only.  That joins
+    most of a large group of copies, and pairs inside one component need no
+    further look.  Then the members outside a bucket's largest component meet
+    the members of all its other components, so no link is lost.
+    """
+    members = members.select("key", "node").distinct().checkpoint()
+    ends = members.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    met = members.join(ends, "key").select("node", F.explode(F.array("first", "last")).alias("other")).where("node != other")
+    stars = connected_components(verify(_ordered(met)), "a", "b").checkpoint()
+
+    grouped = members.join(ends.select("key"), "key", "left_semi").join(stars, "node", "left")
+    grouped = grouped.select("key", "node", F.coalesce("component", "node").alias("group"))
+    sizes = grouped.groupBy("key", "group").count()
+    largest = sizes.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
+    split = grouped.join(largest.where("groups > 1").select("key", "largest"), "key").checkpoint()
+    apart = split.where("group != largest").select("key", "node", "group")
+    others = split.select("key", F.col("node").alias("other"), F.col("group").alias("other_group"), "largest")
+    across = apart.join(others, "key").where("group != other_group and (other_group = largest or node > other)")
+    links = verify(_ordered(across.select("node", "other")))
+    return connected_components(links.union(stars.select("node", "component")), "a", "b")
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()

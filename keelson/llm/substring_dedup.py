@@ -2,10 +2,10 @@
 
 Paragraphs are lines.  Each one's five-word shingles get a MinHash signature in
 bands; the number of bands follows from the recall wanted at the threshold.
-Paragraphs that collide in a band are compared with the band's first and last
-paragraph, not with each other, so a passage that very many documents share in
-slightly different forms stays cheap.  Exact Jaccard similarity of the shingle
-sets decides, and connected paragraphs form a group of which one place stays.
+Exact Jaccard similarity of the shingle sets decides which colliding paragraphs
+are linked, and connected paragraphs form a group of which one place stays.
+Paragraphs that other links already connect are not compared again, so a passage
+that very many documents share in slightly different forms stays cheap.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.components import connected_components
+from keelson.llm.components import bucket_components
 from keelson.session import checkpoint_root, ship_package
 
 SHINGLE_WORDS = 5
@@ -106,22 +106,14 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = LEAST_SIMILARITY) -
     signed = partial(_signatures, bands=bands_for(similarity, BAND_ROWS, RECALL))
     schema = "doc_id long, paragraph int, n_words int, hash long, bands array<long>, shingles array<int>"
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(signed, schema).checkpoint()
-    keyed = found.select(F.explode("bands").alias("band"), "hash")
-    hubs = keyed.groupBy("band").agg(F.min("hash").alias("first"), F.max("hash").alias("last")).where("first < last")
-    pairs = (
-        keyed.distinct()
-        .join(hubs, "band")
-        .select("hash", F.explode(F.array("first", "last")).alias("hub"))
-        .where("hash != hub")
-        .select(F.greatest("hash", "hub").alias("a"), F.least("hash", "hub").alias("b"))
-        .distinct()
-    ).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    sets = found.select("hash", "shingles").join(wanted, "hash", "left_semi").groupBy("hash").agg(F.max("shingles").alias("shingles")).checkpoint()
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    common = F.size(F.array_intersect("left", "right"))
-    links = both.where(common >= similarity * (F.size("left") + F.size("right") - common)).select("a", "b")
-    groups = connected_components(links, "a", "b")
+    sets = found.select("hash", "shingles").distinct().checkpoint()
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+        common = F.size(F.array_intersect("left", "right"))
+        return both.where(common >= similarity * (F.size("left") + F.size("right") - common)).select("a", "b")
+
+    groups = bucket_components(found.select(F.explode("bands").alias("key"), F.col("hash").alias("node")), alike)
     places = found.select("doc_id", "paragraph", "n_words", "hash").join(groups, F.col("hash") == F.col("node"), "left")
     grouped = places.select(F.coalesce("component", "hash").alias("group"), F.struct("doc_id", "paragraph").alias("place"), "n_words")
     kept = grouped.groupBy("group").agg(F.min("place").alias("kept"), F.count("*").alias("n")).where("n > 1").select("group", "kept")
