@@ -9,11 +9,11 @@ neighbours costs no more than the same edges spread out.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.session import scratch_dir
+
 
 def _stars(edges: DataFrame, large: bool) -> DataFrame:
     """Link each node's larger (or not larger) neighbours to its smallest one."""
@@ -55,33 +55,49 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     )
 
 
-def bucket_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``(node, component)`` as though ``verify`` had seen every pair that shares a bucket.
+def saved(rows: DataFrame) -> DataFrame:
+    """``rows`` written to a new folder of the session's shared one and read back."""
+    folder = scratch_dir(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
 
-    ``members`` has ``key`` (the bucket) and ``node``.  ``verify`` takes pairs
-    ``(a, b)``, ``a`` above ``b``, and returns those that are links.
+def bucket_components(members: DataFrame, texts: DataFrame, alike: Column, near: Column | None = None) -> DataFrame:
+    """``(node, component)`` as though all pairs that share a bucket had been compared.
+
+    ``members`` has ``key`` (the bucket) and ``node``; ``texts`` has ``node`` and
+    what the condition ``alike`` compares, as the structs ``left`` and
+    ``right``.  Rows of either may repeat.  With a column ``mark`` in
+    ``members``, the cheap condition ``near`` on ``mark`` and ``other_mark``
+    rules pairs out before their texts are fetched.
 
     First each member meets the bucket's first and last node only.  That joins
     most of a large group of copies, and pairs inside one component need no
     further look.  Then the members outside a bucket's largest component meet
     the members of all its other components, so no link is lost.
     """
-    members = members.select("key", "node").distinct().checkpoint()
+
+    def links(pairs: DataFrame) -> DataFrame:
+        pairs = saved(pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct())
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        known = texts.join(wanted, "node", "left_semi").distinct().select("node", F.struct("*").alias("text"))
+        both = pairs.join(known.toDF("a", "left"), "a").join(known.toDF("b", "right"), "b")
+        return both.where(alike).select("a", "b")
+
     ends = members.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    met = members.join(ends, "key").select("node", F.explode(F.array("first", "last")).alias("other")).where("node != other")
-    stars = connected_components(verify(_ordered(met)), "a", "b").checkpoint()
-
-    grouped = members.join(ends.select("key"), "key", "left_semi").join(stars, "node", "left")
-    grouped = grouped.select("key", "node", F.coalesce("component", "node").alias("group"))
-    sizes = grouped.groupBy("key", "group").count()
-    largest = sizes.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
-    split = grouped.join(largest.where("groups > 1").select("key", "largest"), "key").checkpoint()
-    apart = split.where("group != largest").select("key", "node", "group")
-    others = split.select("key", F.col("node").alias("other"), F.col("group").alias("other_group"), "largest")
-    across = apart.join(others, "key").where("group != other_group and (other_group = largest or node > other)")
-    links = verify(_ordered(across.select("node", "other")))
-    return connected_components(links.union(stars.select("node", "component")), "a", "b")
-
-
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+    shared = saved(members.join(ends, "key"))
+    met = shared.select("node", F.explode(F.array("first", "last")).alias("other")).where("node != other")
+    stars = saved(connected_components(links(met), "a", "b"))
+
+    near = F.lit(True) if near is None else near
+    mark = F.col("mark") if "mark" in members.columns else F.lit(0)
+    grouped = shared.join(stars, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"), mark.alias("mark"))
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
+    split = saved(grouped.join(mixed, "key", "left_semi").distinct())
+    sizes = split.groupBy("key", "group").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("key").agg(F.max_by("group", "size").alias("largest"))
+    split = split.join(largest, "key")
+    apart = split.where("group != largest").select("key", "node", "group", "mark")
+    others = split.select("key", F.col("node").alias("other"), F.col("group").alias("other_group"), F.col("mark").alias("other_mark"), "largest")
+    across = apart.join(others, "key").where("group != other_group and (other_group = largest or node > other)").where(near)
+    return connected_components(links(across).union(stars.select("node", "component")), "a", "b")

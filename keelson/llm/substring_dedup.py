@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.components import bucket_components
+from keelson.llm.components import bucket_components, saved
 from keelson.session import checkpoint_root, ship_package
 
 SHINGLE_WORDS = 5
@@ -105,15 +105,11 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = LEAST_SIMILARITY) -
     ship_package(docs.sparkSession)
     signed = partial(_signatures, bands=bands_for(similarity, BAND_ROWS, RECALL))
     schema = "doc_id long, paragraph int, n_words int, hash long, bands array<long>, shingles array<int>"
-    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(signed, schema).checkpoint()
-    sets = found.select("hash", "shingles").distinct().checkpoint()
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-        common = F.size(F.array_intersect("left", "right"))
-        return both.where(common >= similarity * (F.size("left") + F.size("right") - common)).select("a", "b")
-
-    groups = bucket_components(found.select(F.explode("bands").alias("key"), F.col("hash").alias("node")), alike)
+    found = saved(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(signed, schema))
+    common = F.size(F.array_intersect("left.shingles", "right.shingles"))
+    alike = common >= similarity * (F.size("left.shingles") + F.size("right.shingles") - common)
+    nodes = found.withColumnRenamed("hash", "node")
+    groups = bucket_components(nodes.select(F.explode("bands").alias("key"), "node"), nodes.select("node", "shingles"), alike)
     places = found.select("doc_id", "paragraph", "n_words", "hash").join(groups, F.col("hash") == F.col("node"), "left")
     grouped = places.select(F.coalesce("component", "hash").alias("group"), F.struct("doc_id", "paragraph").alias("place"), "n_words")
     kept = grouped.groupBy("group").agg(F.min("place").alias("kept"), F.count("*").alias("n")).where("n > 1").select("group", "kept")
