@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from keelson.llm import (
     bpe,
+    lexical_search,
     licenses,
     line_dedup,
     mixing,
+    packing,
     quality_classifier,
     quality_rules,
     simhash,
@@ -91,3 +93,18 @@ def license_notices(spark: SparkSession, base: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector with all others."""
     return vector_search.top_products(_table(spark, base, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return lexical_search.search(_table(spark, base, "documents"), _table(spark, base, "benchmark"), k=10)
+
+
+def packed_sequences(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every document's tokens lie in training sequences.
+
+    ``tokenizer`` is a BPE file; by default ``word_bpe_49k.json`` in the folder
+    that the environment variable TOKENIZER_DIR names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return packing.pack(_table(spark, base, "documents"), file.read())
