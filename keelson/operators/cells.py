@@ -4,26 +4,20 @@ All features are categorical, so encoded rows repeat heavily.  One grouped
 aggregate (map-side combined) turns any number of rows into a table of
 distinct patterns per fold with their row and positive counts.  Its size is
 bounded by the dictionary (the product of level counts times folds), not by
-the data, and it is checked before it is materialised or broadcast.
+the data, and it stays a distributed table.
 
 Deterministic fits (naive Bayes, logistic regression, nearest neighbours)
-are exact on cells.  Row sampling (bootstrap, subsampling) is drawn per
-cell from the matching multinomial or hypergeometric law, which has the
-same distribution as sampling the rows themselves.
+are exact on cells.  Row sampling for trees is drawn per cell from the
+binomial law, or the Poisson law for bootstrap samples.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.operators.encoding import CategoryDictionary, level_index
 
-DEFAULT_MAX_CELLS = 2_000_000
-
 
 def pattern_key(dictionary: CategoryDictionary) -> Column:
     """Array of per-feature level indices (-1 for NULL or unseen): a null-safe join key."""
@@ -63,39 +57,3 @@ def query_patterns(rows: DataFrame, dictionary: CategoryDictionary) -> DataFrame
 
 def with_key(rows: DataFrame, dictionary: CategoryDictionary) -> DataFrame:
     return rows.withColumn("key", pattern_key(dictionary))
-
-
-@dataclass
-class LocalCells:
-    """Cells gathered as arrays: ``x`` (P x d), ``fold`` (P), ``n`` (P), ``pos`` (P)."""
-
-    x: np.ndarray
-    fold: np.ndarray
-    n: np.ndarray
-    pos: np.ndarray
-    keys: list
-
-    @property
-    def neg(self) -> np.ndarray:
-        return self.n - self.pos
-
-
-def gather(cells: DataFrame, max_cells: int = DEFAULT_MAX_CELLS) -> LocalCells:
-    """Bring a size-checked cell table to the caller as arrays.
-
-    Used to ship the bounded sufficient statistic of a fit to the tasks that
-    grow trees; refuses tables beyond ``max_cells``.
-    """
-    rows = cells.select("key", "fold", "n", "pos", "x").limit(max_cells + 1).collect()
-    if len(rows) > max_cells:
-        raise ValueError(f"more than {max_cells} pattern cells: the input does not compress")
-    if not rows:
-        return LocalCells(np.zeros((0, 0)), np.zeros(0, int), np.zeros(0), np.zeros(0), [])
-    x = np.array([r["x"] for r in rows], dtype=float)
-    return LocalCells(
-        x,
-        np.array([r["fold"] for r in rows], dtype=int),
-        np.array([r["n"] for r in rows], dtype=float),
-        np.array([r["pos"] for r in rows], dtype=float),
-        [tuple(r["key"]) for r in rows],
-    )

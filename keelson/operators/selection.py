@@ -127,7 +127,8 @@ def entry_values(entry: dict, width: int | None = None, rng: random.Random | Non
         return sorted(math.exp(rng.uniform(lo, hi)) for _ in range(entry["draws"]))
     if kind == "normal_int":
         mean = entry["mean"] if entry["mean"] is not None else math.sqrt(width or 1)
-        hi = entry["high"] if entry["high"] is not None else width
+        # Only a count of columns ends at the encoded width; other settings have no bound of their own.
+        hi = width if entry["high"] is None and entry["param"] == "max_features" else entry["high"]
         vals = []
         for _ in range(entry["draws"]):
             v = int(rng.gauss(mean, entry["sd"]))
