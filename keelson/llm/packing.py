@@ -13,6 +13,7 @@ number of classes alone, not on the number of documents.
 from __future__ import annotations
 
 import json
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -49,7 +50,8 @@ class WordEncoder(dict):
         parts = json.loads(definition)
         self.special = [x["content"].encode() for x in parts["added_tokens"]]
         self.parts = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.plain = regex.compile(r"[!-~]+")
+        self.model = self.tokenizer.model
+        self.pack = [struct.Struct(f"<{n}I").pack for n in range(16)]
         self.pieces: dict[str, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
@@ -58,13 +60,22 @@ class WordEncoder(dict):
                 for old in list(islice(known, _KEPT // 2)):
                     del known[old]
         text = word.decode()
-        self[word] = ids = b"".join(map(self._piece, self.parts.findall(text))) if self.plain.fullmatch(text) else self._whole(text)
+        if not (text.isascii() and text.isprintable()):
+            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))
+            ids = b"".join(self._piece(piece) for piece, _ in parts)
+        elif text.isalpha():
+            ids = self._piece(text)
+        else:
+            ids = b"".join(map(self._piece, self.parts.findall(text)))
+        self[word] = ids
         return ids
 
     def _piece(self, piece: str) -> bytes:
-        if piece not in self.pieces:
-            self.pieces[piece] = np.array([t.id for t in self.tokenizer.model.tokenize(piece)], dtype="<u4").tobytes()
-        return self.pieces[piece]
+        ids = self.pieces.get(piece)
+        if ids is None:
+            found = [t.id for t in self.model.tokenize(piece)]
+            ids = self.pieces[piece] = self.pack[len(found)](*found) if len(found) < len(self.pack) else np.array(found, dtype="<u4").tobytes()
+        return ids
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -187,7 +198,7 @@ def plan(demand: np.ndarray, capacity: int) -> list[tuple[int, int, int, int, in
 
 def _ranked(cut: DataFrame) -> DataFrame:
     """Adds ``class`` and each piece's ``rank`` in it, from 0.  Large classes are ranked in groups."""
-    groups = cut.count() // _RANKED + 1
+    groups = cut.count() // _RANKED + int(cut.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = cut.withColumn("class", F.ceil(F.col("length") / _CLASS).cast("int") - 1)
     keyed = keyed.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
     before = F.sum("n").over(Window.partitionBy("class").orderBy("part")) - F.col("n")
