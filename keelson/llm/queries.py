@@ -34,7 +34,7 @@ def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Words that a mix of all documents takes from each document, by source weights."""
-    return mixing.mix_shares(_table(spark, base, "documents")).drop("copies")
+    return mixing.mix_shares(_table(spark, base, "documents")).drop("copies").select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def trusted_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -45,7 +45,8 @@ def trusted_documents(spark: SparkSession, base: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Text measures, n-gram score and verdict of every document."""
     judged = quality_rules.judge(_table(spark, base, "documents"), trusted_documents(spark, base))
-    return judged.select("row.doc_id", "*").drop("row")
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select("row.doc_id", *measures, "score")
 
 
 def token_digests(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
