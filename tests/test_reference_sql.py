@@ -2,7 +2,7 @@
 
 import pytest
 
-from keelson.plans import bayes, design, exploration, neighbours, uploads
+from keelson.plans import bayes, design, diagnostics, exploration, neighbours, uploads
 from keelson.plans.sql import load
 from keelson.streaming import jobs as streams
 from keelson.testing import compare, duck
@@ -61,6 +61,10 @@ JOBS = {
     "oof_train": bayes.oof_train,
     "oof_test_mean": bayes.oof_test_mean,
     "knn_classifier": neighbours.knn_classifier,
+    "train_test_level_shift": diagnostics.train_test_level_shift,
+    "holdout_errors_by_level": diagnostics.holdout_errors_by_level,
+    "travel_party_features": diagnostics.travel_party_features,
+    "variant_b_correlations": diagnostics.variant_b_correlations,
 }
 
 STREAMS = {
