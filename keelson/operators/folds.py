@@ -7,82 +7,71 @@
 * ``shuffled_folds``: a seeded hash of the id, independent of the label and
   of partitioning.
 
-The stratified rank is computed without putting a whole class into one
-task: ids are cut into ranges at approximate quantiles, rows are ranked
-within (class, range), and per-range counts (a table of classes x ranges
-rows) turn local ranks into class-wide ranks.
+No row is ranked or moved.  A fold of a class ends at an id, and these few ids
+are found by counting rows in ever smaller id ranges; folds then follow from
+comparing each row's id with them.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BIN_BITS = 12  # each count cuts an id range into at most 2 ** BIN_BITS parts
+
 
 def fold_sizes(n: int, offset: int, k: int):
     """Rows per fold for a class of ``n`` rows after ``offset`` rows of earlier classes."""
     return [n // k + (1 if (f - offset) % k < n % k else 0) for f in range(k)]
 
 
-def _id_ranges(df: DataFrame, id_col: str, ranges: int):
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.approxQuantile(id_col, probs, 0.001) if probs else []
-    splits = [float("-inf")]
-    for c in sorted(set(float(c) for c in cuts)) or [0.0]:  # a bucketizer needs one inner split
-        if c > splits[-1]:
-            splits.append(c)
-    splits.append(float("inf"))
-    return splits
-
-
-def stratified_folds(
-    df: DataFrame, k: int = 5, label: str = "survived", id_col: str = "passenger_id", ranges: int | None = None
-) -> DataFrame:
-    """Add ``fold`` (0..k-1) to ``df`` by unshuffled stratified K-fold over ascending ids."""
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    classes = (
-        df.groupBy(label).agg(F.min(id_col).alias("first_id"), F.count(F.lit(1)).alias("n")).orderBy("first_id").collect()
-    )
-    cuts = {}
-    offset = 0
+def _first_ids(df: DataFrame, label: str, id_col: str, classes: list, ranks: dict) -> dict:
+    """For each class, the ids at ``ranks`` (from 0, by ascending id)."""
+    # An open range: class, its least id, its size in bits, rows of the class before it, and the ranks that lie in it.
+    open_ranges = [(r[label], r["first_id"], (r["last_id"] - r["first_id"]).bit_length(), 0, ranks[r[label]]) for r in classes if ranks[r[label]]]
+    found = {r[label]: [] for r in classes}
+    while open_ranges:
+        parts = []
+        for i, (cls, low, bits, _, _) in enumerate(open_ranges):
+            shift = max(0, bits - BIN_BITS)
+            inside = (F.col(label) == F.lit(cls)) & F.col(id_col).between(low, low + (1 << bits) - 1)
+            at = F.struct(F.lit(i).alias("range"), F.shiftright(F.col(id_col) - F.lit(low), shift).alias("bin"))
+            parts.append(F.when(inside, at))
+        counts = df.select(F.coalesce(*parts).alias("at")).where("at is not null").groupBy("at").count().orderBy("at").collect()
+        narrower = []
+        for i, (cls, low, bits, before, wanted) in enumerate(open_ranges):
+            shift = max(0, bits - BIN_BITS)
+            for r in (r for r in counts if r["at"]["range"] == i):
+                after = before + r["count"]
+                here = [x for x in wanted if before <= x < after]
+                start = low + (r["at"]["bin"] << shift)
+                if here and shift:
+                    narrower.append((cls, start, shift, before, here))
+                elif here:
+                    found[cls] += [start] * len(here)
+                before = after
+        open_ranges = narrower
+    return found
+
+
+def stratified_folds(df: DataFrame, k: int = 5, label: str = "survived", id_col: str = "passenger_id") -> DataFrame:
+    """Add ``fold`` (0..k-1) to ``df`` by unshuffled stratified K-fold over ascending ids.
+
+    Ids are whole numbers and unique.
+    """
+    classes = df.groupBy(label).agg(F.min(id_col).alias("first_id"), F.max(id_col).alias("last_id"), F.count("*").alias("n")).orderBy("first_id").collect()
+    ranks, offset = {}, 0
     for r in classes:
-        sizes = fold_sizes(int(r["n"]), offset, k)
-        bounds, acc = [], 0
-        for s in sizes[:-1]:
-            acc += s
-            bounds.append(acc)
-        cuts[r[label]] = bounds
-        offset += int(r["n"])
-
-    splits = _id_ranges(df, id_col, ranges)
-    ranged = (
-        Bucketizer(splits=splits, inputCol="__idd", outputCol="__range")
-        .transform(df.withColumn("__idd", F.col(id_col).cast("double")))
-        .drop("__idd")
-        .withColumn("__range", F.col("__range").cast("int"))
-    )
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy(label, "__range").orderBy(id_col)) - 1
-    )
-    # (class, range) counts: at most classes x ranges rows.
-    counts = ranged.groupBy(label, "__range").agg(F.count(F.lit(1)).alias("__cnt"))
-    offsets = counts.withColumn(
-        "__offset",
-        F.sum("__cnt").over(Window.partitionBy(label).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select(label, "__range", F.coalesce(F.col("__offset"), F.lit(0)).alias("__offset"))
-    # offsets has one row per (class, id range): its size is fixed by ``ranges``, not by the data.
-    ranked = local.join(F.broadcast(offsets), [label, "__range"]).withColumn(
-        "__rank", F.col("__offset") + F.col("__local")
-    )
-    fold = None
-    for cls, bounds in cuts.items():
-        f_expr = sum((F.when(F.col("__rank") >= F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
-        cond = F.col(label) == F.lit(cls)
-        fold = F.when(cond, f_expr) if fold is None else fold.when(cond, f_expr)
-    return ranked.withColumn("fold", fold.cast("int")).drop("__range", "__local", "__offset", "__rank")
+        starts = list(accumulate(fold_sizes(r["n"], offset, k)))[:-1]
+        ranks[r[label]] = [x for x in starts if x < r["n"]]
+        offset += r["n"]
+    fold = F.lit(None)
+    for cls, firsts in _first_ids(df, label, id_col, classes, ranks).items():
+        number = sum(((F.col(id_col) >= F.lit(x)).cast("int") for x in firsts), F.lit(0))
+        fold = F.when(F.col(label) == F.lit(cls), number).otherwise(fold)
+    return df.withColumn("fold", fold.cast("int"))
 
 
 def shuffled_folds(df: DataFrame, k: int = 5, seed: int = 42, id_col: str = "passenger_id") -> DataFrame:

@@ -51,8 +51,7 @@ def sentinel_workload(spark: SparkSession, base: str) -> Workload:
 
 
 def keyed_folds(features: DataFrame, dictionary: CategoryDictionary) -> DataFrame:
-    """Stratified folds over (id, label, pattern key): the fold ranking shuffles
-    three narrow columns instead of every feature."""
+    """Stratified folds over (id, label, pattern key)."""
     narrow = features.select("passenger_id", "survived", cellops.pattern_key(dictionary).alias("key"))
     return stratified_folds(narrow).select("passenger_id", "survived", "fold", "key")
 

@@ -1,6 +1,10 @@
-"""Laws of the jobs that fit models to explain them."""
+"""Laws of the jobs that explain models, and of the folds and fits below them."""
 
+import pytest
+
+from keelson.operators import logistic as lr
 from keelson.operators.features import FEATURES
+from keelson.operators.folds import fold_sizes, stratified_folds
 from keelson.plans import design, diagnostics, logistic
 from keelson.plans.workload import sentinel_workload
 
@@ -20,3 +24,22 @@ def test_drop_first_coefficients_name_every_column(spark, small, monkeypatch):
     names = [r.column_name for r in design.drop_first_dictionary(spark, small).collect()]
     assert sorted(r.column_name for r in rows) == sorted([*names, "intercept"])
     assert len({(r.c, r.class_weight) for r in rows}) == 1 and rows[0].c in (0.05, 0.5)
+
+
+def test_fold_ends_are_found_in_wide_id_ranges(spark):
+    ids = sorted({(i * 7919**3) % 10**15 - 10**14 for i in range(300)})
+    rows = [(x, int(i % 3 == 0)) for i, x in enumerate(ids)]
+    found = {r.passenger_id: r.fold for r in stratified_folds(spark.createDataFrame(rows, "passenger_id long, survived int")).collect()}
+    offset = 0
+    for cls in (1, 0):
+        mine = [x for x, y in rows if y == cls]
+        expected = [f for f, size in enumerate(fold_sizes(len(mine), offset, 5)) for _ in range(size)]
+        assert [found[x] for x in mine] == expected
+        offset += len(mine)
+    assert "Exchange" not in stratified_folds(spark.createDataFrame(rows, "passenger_id long, survived int"))._jdf.queryExecution().toString()
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark):
+    cells = spark.createDataFrame([([1.0], 10, 9, 0), ([0.0], 10, 1, 0)], "x array<double>, n long, pos long, fold int")
+    with pytest.raises(ArithmeticError):
+        lr.fit_many(cells, [lr.LogisticSpec(100.0)], 1, max_iter=2)

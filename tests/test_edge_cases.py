@@ -128,7 +128,7 @@ def test_constant_column_correlation_is_null(spark):
 def test_stratified_fold_sizes(spark):
     rows = [(i, 0) for i in range(1, 8)] + [(i, 1) for i in range(8, 14)]
     df = spark.createDataFrame(rows, "passenger_id long, survived int")
-    got = folds.stratified_folds(df, ranges=3).collect()
+    got = folds.stratified_folds(df).collect()
     sizes = {c: [sum(1 for r in got if r["survived"] == c and r["fold"] == f) for f in range(5)] for c in (0, 1)}
     assert sizes == {0: [2, 2, 1, 1, 1], 1: [1, 1, 2, 1, 1]}
     by_id = {r["passenger_id"]: r["fold"] for r in got}
@@ -214,8 +214,8 @@ def test_runs_without_a_scored_passenger_keep_their_row(spark):
     assert found == {"a": (1, 1, 1.0), "b": (0, 0, None)}
 
 
-def test_folds_with_one_id_range(spark):
+def test_folds_of_one_class(spark):
     from keelson.operators.folds import stratified_folds
 
     rows = spark.createDataFrame([(i, i % 2) for i in range(20)], "passenger_id long, survived int")
-    assert [r.fold for r in stratified_folds(rows, ranges=1).orderBy("passenger_id").collect()] == [i // 4 for i in range(20)]
+    assert [r.fold for r in stratified_folds(rows).orderBy("passenger_id").collect()] == [i // 4 for i in range(20)]
