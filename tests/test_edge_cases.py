@@ -214,7 +214,7 @@ def test_runs_without_a_scored_passenger_keep_their_row(spark):
     assert found == {"a": (1, 1, 1.0), "b": (0, 0, None)}
 
 
-def test_folds_of_one_class(spark):
+def test_folds_of_alternating_labels(spark):
     from keelson.operators.folds import stratified_folds
 
     rows = spark.createDataFrame([(i, i % 2) for i in range(20)], "passenger_id long, survived int")
