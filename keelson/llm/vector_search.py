@@ -58,7 +58,8 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np
     while stack:
         group, node = stack.pop()
         reach = np.linalg.norm(group.centre) * node.radius + np.linalg.norm(node.centre) * group.radius + group.radius * node.radius
-        if (group.centre @ node.centre + reach) * (1 + 1e-12) + 1e-6 < worst[group.rows].min():
+        slack = 1e-12 * (np.linalg.norm(group.centre) * np.linalg.norm(node.centre) + reach) + 1e-6  # for rounding
+        if group.centre @ node.centre + reach + slack < worst[group.rows].min():
             continue
         if group.children or node.children:
             if group.children and (not node.children or group.radius > node.radius):
