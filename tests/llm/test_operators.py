@@ -104,6 +104,13 @@ def test_quality_measures_and_verdicts(spark, documents):
     assert kept.columns == documents(good).columns and kept.count() == len(good)
 
 
+def test_every_trusted_document_is_counted(spark):
+    """Each made-up word stands in six trusted documents, so each one speaks for its text."""
+    docs = spark.range(30_000).selectExpr("id as doc_id", "if(id < 15000, concat('w', id div 6), 'other') as text")
+    ratios, *_ = quality_rules.fit_ratio(docs, docs.where("doc_id < 15000"))
+    assert sum(x < 0 for block in ratios.first()[0] for x in block) == 1
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_verdicts_hold_at_every_corpus_size(spark, data_root, size):
     """Half of the good labels are trusted; verdicts are held against the others and the bad ones."""
