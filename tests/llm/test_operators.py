@@ -107,7 +107,7 @@ def test_quality_measures_and_verdicts(spark, documents):
 def test_every_trusted_document_is_counted(spark):
     """Each made-up word stands in six trusted documents, so each one speaks for its text."""
     docs = spark.range(30_000).selectExpr("id as doc_id", "if(id < 15000, concat('w', id div 6), 'other') as text")
-    ratios, *_ = quality_rules.fit_ratio(docs, docs.where("doc_id < 15000"))
+    ratios, *_ = quality_rules.fit_ratio(quality_rules.with_parts(docs, docs.where("doc_id < 15000")))
     assert sum(x < 0 for block in ratios.first()[0] for x in block) == 1
 
 
