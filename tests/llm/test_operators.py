@@ -196,6 +196,13 @@ def test_license_notices(documents):
     assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(60, 1, "mit")]
 
 
+def test_few_lines_are_sorted_for_training(documents):
+    docs = documents([(i, f"line {i}\nmore", "a") for i in range(2000)]).repartition(8)
+    found = sorted(tuple(r) for r in licenses._lowest_hashes(docs, 20).collect())
+    every = sorted(tuple(r) for r in licenses._lowest_hashes(docs, 2000).collect())
+    assert 20 <= len(found) <= 80 and found == every[: len(found)]
+
+
 def test_license_names_tags_and_unknown_notices():
     model = licenses.Model([sentence(i) for i in range(50)], steps=20)
     # Notices made up for this test.
