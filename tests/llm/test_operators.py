@@ -238,6 +238,16 @@ def test_replies_follow_quotes(spark):
     }
 
 
+def test_replies_form_threads(spark):
+    # Made-up exchanges: a quote wrapped anew, a quote of the second level alone, and a line said twice.
+    texts = ["One long line. It was sent first.", "Another topic.", "> One long line. It\n> was sent first.\nYes.", ">> Another\n>> topic.\nWell.", "> Yes.\nYes.", "> Yes.\nWhy?", None]
+    turns = [(1, i, "user", text) for i, text in enumerate(texts)] + [(None, 7, "user", "> Yes.")]
+    found = conversations.link_replies(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    assert {r.turn: (r.reply_to, r.thread, r.depth) for r in found.collect()} == {
+        0: (None, 0, 0), 1: (None, 1, 0), 2: (0, 0, 1), 3: (1, 1, 1), 4: (2, 0, 2), 5: (4, 0, 3), 6: (None, 6, 0), 7: (None, 7, 0)
+    }
+
+
 def test_top_products_match_brute_force(spark):
     rng = np.random.default_rng(5)
     data = rng.normal(size=(700, 8)).round(1)
