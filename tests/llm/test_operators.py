@@ -165,6 +165,15 @@ def test_bpe_matches_the_tokenizers_library(spark, documents, tokenizer):
     assert all(r.back == (r.text or "") for r in ids.select("text", codec.decode(F.col("ids")).alias("back")).collect())
 
 
+def test_a_full_memory_keeps_the_newest_pieces(tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED", 8)
+    coder, merged = bpe.Transducer(open(tokenizer, encoding="utf-8").read()), []
+    merge = coder.merge
+    coder.merge = lambda piece: merged.append(piece) or merge(piece)
+    coder.encode("a b c d e f g h i h", array("i"))
+    assert merged.count(b" h") == 1
+
+
 def test_repeated_paragraphs(documents):
     passage = sentence(8, 60)
     close = passage + " more"
