@@ -111,6 +111,13 @@ def test_every_trusted_document_is_counted(spark):
     assert sum(x < 0 for block in ratios.first()[0] for x in block) == 1
 
 
+def test_ratios_of_all_parts_fit_a_long(spark):
+    ratios = [-3, 0, 32767, -32768]
+    packed = sum((x & 0xFFFF) << 16 * i for i, x in enumerate(ratios))
+    rows = spark.range(4).select(F.col("id").cast("int").alias("part"), F.lit(packed - (1 << 64)).cast("long").alias("packed"))
+    assert [r[0] for r in rows.orderBy("part").select(quality_rules._of_part(F.col("packed"), F.col("part"))).collect()] == ratios
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_verdicts_hold_at_every_corpus_size(spark, data_root, size):
     """Half of the good labels are trusted; verdicts are held against the others and the bad ones."""
