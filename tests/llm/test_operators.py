@@ -1,7 +1,9 @@
 """The corpus operators against brute force, on small texts made up for these tests."""
 
+import glob
 import os
 import random
+import time
 from array import array
 
 import numpy as np
@@ -9,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.llm import bpe, conversations, licenses, line_dedup, mixing, quality_classifier, quality_rules, simhash, substring_dedup, vector_search
-from keelson.llm.components import bucket_components, connected_components
+from keelson.llm.components import bucket_components, connected_components, saved
+from keelson.session import checkpoint_root
 
 WORDS = "river stone bridge walks over the old town while nine birds watch a slow train leave at dawn".split()
 
@@ -33,6 +36,21 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 20 for i in range(20, 41)} | {i: 7 for i in [7, *range(50, 90)]}
 
 
+def test_saved_rows_leave_no_shuffle_files(spark):
+    checkpoint_root(spark)
+    local = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", "/tmp")
+
+    def files():
+        return {path for folder in local.split(",") for path in glob.glob(f"{folder}/**/blockmgr-*/*/shuffle_*", recursive=True)}
+
+    before = files()
+    rows = saved(spark.range(1000).repartition(5, "id"))
+    until = time.monotonic() + 20
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not files() - before and rows.count() == 1000
+
+
 def test_buckets_lose_no_link(spark):
     rng = random.Random(4)
     members = [(rng.randrange(4), rng.randrange(3000)) for _ in range(600)]
