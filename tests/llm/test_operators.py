@@ -255,6 +255,16 @@ def test_license_names_tags_and_unknown_notices():
     assert {line: set(model.notices(line)) for line in expected} == expected
 
 
+def test_the_classifier_decides_on_license_notices():
+    model = licenses.Model([sentence(i) for i in range(50)])
+    # Lines made up for this test.
+    notices = ["MIT License", "Dual-licensed under Apache 2.0 or MIT, at your option.", "All rights reserved."]
+    assert [set(model.notices(line)) for line in notices] == [{"mit"}, {"apache", "mit"}, {"unknown"}]
+    assert not model.notices("He has an MIT style licence plate.")
+    model.weights[:] = 0
+    assert not any(model.notices(line) for line in notices)
+
+
 def test_every_family_of_a_line_is_found(documents):
     # Notices made up for this test.
     apart = f"Released under the MIT License. {sentence(1, 100)} All rights reserved. {sentence(2, 100)} Licensed under the BSD 3-Clause License."
